@@ -1,8 +1,9 @@
 """One entry point per job: ``job(spark, source_dir) -> DataFrame``.
 
 ``source_dir`` holds the raw feed tables (``<source_dir>/<table>.parquet``). Jobs that store
-tables write them under the session's shared checkpoint folder (see ``session.shared_dir``).
-Parameters that a report needs (the reference time ``as_of``) default to ``DEFAULT_AS_OF``.
+tables write them under a new folder in the session's shared checkpoint folder (see
+``session.shared_dir``). The reference time of look-back reports is ``DEFAULT_AS_OF`` unless
+given.
 """
 
 from __future__ import annotations
@@ -10,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cryoledger.plans import curate, reports
-from cryoledger.sources.tables import read_raw
+from cryoledger.plans import curate, inventory, lookup, merge, quality, reports
+from cryoledger.session import new_work_dir
+from cryoledger.sources.sinks import read_table, write_table
+from cryoledger.sources.tables import RAW_TABLES, read_raw
 
 # Reference time of the look-back reports when none is given: after the last export.
 DEFAULT_AS_OF = "2026-07-01 00:00:00"
@@ -37,6 +40,10 @@ def draws_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return curate.build_draws(_raw(spark, source_dir, "draw_feeds"))
 
 
+def _requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _raw(spark, source_dir, "lookup_requests")
+
+
 # ---------------------------------------------------------------------------- curation
 
 
@@ -56,6 +63,165 @@ def build_draws(spark: SparkSession, source_dir: str) -> DataFrame:
     return draws_of(spark, source_dir)
 
 
+def _extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return curate.build_extract(
+        _raw(spark, source_dir, f"extract_{name}"), _raw(spark, source_dir, "dictionary_entries"), name
+    )
+
+
+def build_extract_p(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _extract(spark, source_dir, "p")
+
+
+def build_extract_d(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _extract(spark, source_dir, "d")
+
+
+def build_extract_v(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _extract(spark, source_dir, "v")
+
+
+def build_extract_s(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _extract(spark, source_dir, "s")
+
+
+def dictionary_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    return curate.dictionary_schema(_raw(spark, source_dir, "dictionary_entries"))
+
+
+def metastases_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    return curate.build_metastases(_raw(spark, source_dir, "metastases_rows"))
+
+
+def refresh_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the eight curated tables into a new folder and report their row counts."""
+    raw = {name: _raw(spark, source_dir, name) for name in RAW_TABLES}
+    return curate.refresh(spark, raw, new_work_dir(spark, "curated"))
+
+
+def identity_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the identity exports into a keyed identity table and return the stored table."""
+    root = new_work_dir(spark, "identity")
+    return merge.upsert_identity(spark, root, _raw(spark, source_dir, "id_feeds"))
+
+
+# ---------------------------------------------------------------------------- lookups
+
+
+def roster_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lookup.roster_names(_raw(spark, source_dir, "rosters"))
+
+
+def resolve_pids_by_mrn(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lookup.resolve_pids_by_mrn(_requests(spark, source_dir), identity_of(spark, source_dir))
+
+
+def resolve_pids_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lookup.resolve_pids_by_name(_requests(spark, source_dir), identity_of(spark, source_dir))
+
+
+def resolve_pids_by_name_exact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lookup.resolve_pids_by_name(
+        _requests(spark, source_dir), identity_of(spark, source_dir), exact=True
+    )
+
+
+def aliquot_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    identity = identity_of(spark, source_dir)
+    return lookup.aliquot_detail(
+        _requests(spark, source_dir), identity, curate.build_aliquots(_raw(spark, source_dir, "aliquot_rows"), identity)
+    )
+
+
+def aliquot_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    identity = identity_of(spark, source_dir)
+    return lookup.aliquot_summary(
+        _requests(spark, source_dir), identity, curate.build_aliquots(_raw(spark, source_dir, "aliquot_rows"), identity)
+    )
+
+
+def aliquot_summary_available(spark: SparkSession, source_dir: str) -> DataFrame:
+    identity = identity_of(spark, source_dir)
+    return lookup.aliquot_summary(
+        _requests(spark, source_dir),
+        identity,
+        curate.build_aliquots(_raw(spark, source_dir, "aliquot_rows"), identity),
+        available_only=True,
+    )
+
+
+def aliquot_summary_all_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lookup.summarise_aliquots(aliquots_of(spark, source_dir))
+
+
+def schedule_prep(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lookup.schedule_prep(
+        _raw(spark, source_dir, "rosters"), enrolment_of(spark, source_dir), draws_of(spark, source_dir)
+    )
+
+
+def patient_visit_summary(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return lookup.patient_visit_summary(enrolment_of(spark, source_dir), draws_of(spark, source_dir), as_of)
+
+
+def last_draw_by_patient(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lookup.last_draw_by_patient(draws_of(spark, source_dir))
+
+
+def recent_volume_by_patient(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return lookup.recent_volume_by_patient(draws_of(spark, source_dir), as_of)
+
+
+def draw_inventory_by_patient(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lookup.draw_inventory_by_patient(draws_of(spark, source_dir))
+
+
+# ---------------------------------------------------------------------------- data quality
+
+
+def unmatched_enrolment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.unmatched_enrolment(enrolment_of(spark, source_dir))
+
+
+def unknown_code_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.unknown_code_rows(enrolment_of(spark, source_dir))
+
+
+def identity_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.identity_conflicts(identity_of(spark, source_dir))
+
+
+def namesakes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.namesakes(enrolment_of(spark, source_dir))
+
+
+def linked_patient_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.linked_patient_groups(identity_of(spark, source_dir))
+
+
+# ---------------------------------------------------------------------------- inventory
+
+
+def aliquot_status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inventory.aliquot_status_summary(_raw(spark, source_dir, "aliquot_rows"))
+
+
+def available_aliquots_by_patient(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inventory.available_aliquots_by_patient(_raw(spark, source_dir, "aliquot_rows"))
+
+
+def draws_without_aliquots(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inventory.draws_without_aliquots(draws_of(spark, source_dir), _raw(spark, source_dir, "aliquot_rows"))
+
+
+def specimen_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inventory.specimen_inventory(_raw(spark, source_dir, "aliquot_rows"), draws_of(spark, source_dir))
+
+
+def box_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inventory.box_occupancy(_raw(spark, source_dir, "aliquot_rows"))
+
+
 # ---------------------------------------------------------------------------- reports
 
 
@@ -65,3 +231,59 @@ def accruals_by_disease(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def accruals_by_clinic(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.accruals(enrolment_of(spark, source_dir), "clinic")
+
+
+def monthly_accruals_by_disease(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.monthly_accruals(enrolment_of(spark, source_dir), "cancer_type")
+
+
+def monthly_accruals_by_clinic(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.monthly_accruals(enrolment_of(spark, source_dir), "clinic")
+
+
+def recent_accruals_by_disease(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return reports.recent_accruals(accruals_by_disease(spark, source_dir), as_of)
+
+
+def recent_accruals_by_clinic(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return reports.recent_accruals(accruals_by_clinic(spark, source_dir), as_of)
+
+
+def recent_accruals_wide(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return reports.recent_accruals_wide(recent_accruals_by_disease(spark, source_dir, as_of), "cancer_type")
+
+
+def consent_status_by_clinic(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.consent_status_by_clinic(enrolment_of(spark, source_dir))
+
+
+def monthly_draws_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.monthly_draws_by_type(draws_of(spark, source_dir))
+
+
+def approx_distinct_patients_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.approx_distinct_patients_by_month(draws_of(spark, source_dir))
+
+
+def sample_curves_visit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.sample_curves_visit(draws_of(spark, source_dir), enrolment_of(spark, source_dir))
+
+
+def sample_curves_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.sample_curves_daily(draws_of(spark, source_dir), enrolment_of(spark, source_dir))
+
+
+def first_sample_curves(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.first_sample_curves(draws_of(spark, source_dir), enrolment_of(spark, source_dir))
+
+
+def weekly_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the draws and enrolment tables (identity is read, not rebuilt), then write and
+    return the weekly report table."""
+    root = new_work_dir(spark, "weekly")
+    identity_path = write_table(identity_of(spark, source_dir), root, "identity")
+    identity = spark.read.parquet(identity_path)
+    write_table(draws_of(spark, source_dir), root, "draws")
+    write_table(curate.build_enrolment(_raw(spark, source_dir, "tracker_rows"), identity), root, "enrolment")
+    report = reports.weekly_report(read_table(spark, root, "enrolment"), read_table(spark, root, "draws"))
+    return spark.read.parquet(write_table(report, root, "weekly_report"))
