@@ -121,14 +121,16 @@ def samples(draws: DataFrame, enrolment: DataFrame) -> DataFrame:
     return dated.join(types, "pid").select("cancer_type", "collection_date", "pid", "proc_type").distinct()
 
 
-def _daily_curves(kept: DataFrame) -> DataFrame:
-    """Running sample counts per (cancer_type, proc_type) series on every sample day.
-
-    Days come from all kept samples, controls included; the control series is then dropped.
-    """
-    daily = kept.groupBy(
+def daily_sample_counts(kept: DataFrame) -> DataFrame:
+    """Samples per (cancer_type, proc_type) series and calendar day."""
+    return kept.groupBy(
         "cancer_type", "proc_type", F.to_date("collection_date").alias("day")
     ).agg(F.count(F.lit(1)).alias("samples"))
+
+
+def curves_from_daily(daily: DataFrame) -> DataFrame:
+    """Running sample counts per series on every day of ``daily`` (controls included in the
+    days, then the control series dropped)."""
     grid = zero_filled_grid(daily, ["day"], ["cancer_type", "proc_type"], "samples")
     curve = running_total(grid, ["cancer_type", "proc_type"], ["day"], "samples", "cumulative")
     return curve.where(F.col("cancer_type") != F.lit(cb.CONTROL)).select(
@@ -136,6 +138,11 @@ def _daily_curves(kept: DataFrame) -> DataFrame:
     )
 
 
+def _daily_curves(kept: DataFrame) -> DataFrame:
+    """Running sample counts per (cancer_type, proc_type) series on every sample day."""
+    return curves_from_daily(daily_sample_counts(kept))
+
+
 def sample_curves_daily(draws: DataFrame, enrolment: DataFrame) -> DataFrame:
     """Cumulative distinct samples per cancer type and sample type at the end of each day.
 
