@@ -93,16 +93,18 @@ def monthly_draws_by_type(draws: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_patients_by_month(draws: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct patients per month end and sample type (HyperLogLog++).
+def approx_distinct_patients_by_month(draws: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct patients per month end and sample type (Apache DataSketches HLL).
 
-    The sketch is merged map-side, so the cost is one small state per group and partition
-    whatever the number of patients; ``rsd`` 0.01 keeps estimates well within 5%.
+    Each task builds one sketch per group and sketches are merged after the shuffle, so the
+    cost per group is bounded (about 2^lg_k registers) whatever the number of patients. Small
+    groups stay in the sketch's exact coupon mode; large ones have a relative standard error
+    of about 0.8% at ``lg_k`` 14, well inside 5%.
     """
     return (
         draws.where(F.col("proc_type").isNotNull())
         .groupBy(month_end(F.col("collection_date")).alias("month"), "proc_type")
-        .agg(F.approx_count_distinct("pid", rsd).cast("double").alias("n_patients"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("pid", lg_k)).cast("double").alias("n_patients"))
     )
 
 
