@@ -38,14 +38,11 @@ def zero_filled_grid(
     folds each row key's cells into one row, and an ``inline`` that unfolds it per series.
     """
     counts = counts.checkpoint(eager=True)
-    series_frame = counts.select(*series_keys).distinct()
-    n_series = series_frame.count()
-    if n_series > max_series:
-        raise ValueError(f"{n_series} series exceed the grid limit of {max_series}")
-    series = sorted(
-        (tuple(r) for r in series_frame.collect()),
-        key=lambda t: tuple((v is None, v) for v in t),
-    )
+    # Fetch one more series than allowed, only to detect (and refuse) an oversized grid.
+    found = counts.select(*series_keys).distinct().limit(max_series + 1).collect()
+    if len(found) > max_series:
+        raise ValueError(f"more than {max_series} series: the grid limit is exceeded")
+    series = sorted((tuple(r) for r in found), key=lambda t: tuple((v is None, v) for v in t))
     if not series:
         return counts.select(*row_keys, *series_keys, value).where(F.lit(False))
     cells = []

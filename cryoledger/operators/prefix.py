@@ -1,66 +1,47 @@
 """Running counts over a long ordered series without one window partition per series.
 
 A window partitioned only by series puts a whole series in one task; at visit grain a series
-has a row per visit of every patient. ``blocked_running_count`` splits the order into nested
-blocks (day, then timestamp within the day, then a range of ids within the timestamp), computes
-each block's total with an aggregation, turns the totals into exclusive offsets with small
-windows, and adds the running count inside the innermost block. Every window partition is then
-bounded: days per series, timestamps per day, id blocks per timestamp, and ``block`` ids.
+has a row per visit of every patient. ``day_blocked_running_count`` splits the order by
+calendar day: each (series, day) total is aggregated, the totals become exclusive offsets with
+a window over days (bounded by the calendar), and the running count inside each day comes from
+a window partitioned by (series, day). The offsets table has series x days rows, small enough
+for a broadcast join, so the large side is never shuffled for it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _exclusive_sum(value: str, partition: Sequence[str], order: Sequence[str]) -> Column:
-    window = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(value).over(window), F.lit(0))
-
-
-def blocked_running_count(
+def day_blocked_running_count(
     df: DataFrame,
     series: Sequence[str],
     ts: str,
     row_id: str,
     value: str,
     out: str,
-    block: int = 4096,
 ) -> DataFrame:
     """Add ``out``: the running sum of ``value`` per series in ``(ts, row_id)`` order.
 
-    ``(series, ts, row_id)`` must be unique and non-null, and ``row_id`` a whole number.
+    ``(series, ts, row_id)`` must be unique and non-null.
     """
     series = list(series)
-    keyed = df.withColumn("_day", F.to_date(ts)).withColumn(
-        "_blk", F.floor(F.col(row_id) / F.lit(block))
-    )
+    keyed = df.withColumn("_day", F.to_date(ts))
+    before = Window.partitionBy(*series).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     days = (
         keyed.groupBy(*series, "_day")
         .agg(F.sum(value).alias("_t"))
-        .select(*series, "_day", _exclusive_sum("_t", series, ["_day"]).alias("_off_day"))
-    )
-    stamps = (
-        keyed.groupBy(*series, "_day", ts)
-        .agg(F.sum(value).alias("_t"))
-        .select(*series, "_day", ts, _exclusive_sum("_t", series + ["_day"], [ts]).alias("_off_ts"))
-    )
-    blocks = (
-        keyed.groupBy(*series, ts, "_blk")
-        .agg(F.sum(value).alias("_t"))
-        .select(*series, ts, "_blk", _exclusive_sum("_t", series + [ts], ["_blk"]).alias("_off_blk"))
+        .select(*series, "_day", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
     )
-    inner = Window.partitionBy(*series, ts, "_blk").orderBy(row_id).rowsBetween(
+    within = Window.partitionBy(*series, "_day").orderBy(ts, row_id).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    running = keyed.withColumn("_in", F.sum(value).over(inner))
-    joined = (
+    running = keyed.withColumn("_in", F.sum(value).over(within))
+    return (
         running.join(days, series + ["_day"])
-        .join(stamps, series + ["_day", ts])
-        .join(blocks, series + [ts, "_blk"])
+        .withColumn(out, F.col("_off") + F.col("_in"))
+        .drop("_day", "_off", "_in")
     )
-    total = F.col("_off_day") + F.col("_off_ts") + F.col("_off_blk") + F.col("_in")
-    return joined.withColumn(out, total).drop("_day", "_blk", "_off_day", "_off_ts", "_off_blk", "_in")

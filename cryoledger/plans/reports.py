@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cryoledger import codebooks as cb
 from cryoledger.functions import as_of_timestamp, month_end
 from cryoledger.operators import running_total, zero_filled_grid
-from cryoledger.operators.prefix import blocked_running_count
+from cryoledger.operators.prefix import day_blocked_running_count
 
 # ---------------------------------------------------------------------------- accruals
 
@@ -172,18 +172,18 @@ def first_sample_curves(draws: DataFrame, enrolment: DataFrame) -> DataFrame:
     return _daily_curves(first_samples(draws, enrolment))
 
 
-def sample_curves_visit(draws: DataFrame, enrolment: DataFrame, block: int = 4096) -> DataFrame:
+def sample_curves_visit(draws: DataFrame, enrolment: DataFrame) -> DataFrame:
     """Cumulative distinct samples per series at every visit point ``(collection_date, pid)``.
 
     Points come from all samples, controls included; each series has a value at every point.
-    The running count is a blocked prefix sum (see ``blocked_running_count``) so that no window
+    The running count is split by day (see ``day_blocked_running_count``) so that no window
     partition holds a whole series.
     """
     kept = samples(draws, enrolment)
     series = ["cancer_type", "proc_type"]
     cells = kept.groupBy("collection_date", "pid", *series).agg(F.count(F.lit(1)).alias("n"))
     grid = zero_filled_grid(cells, ["collection_date", "pid"], series, "n")
-    curve = blocked_running_count(grid, series, "collection_date", "pid", "n", "samples", block)
+    curve = day_blocked_running_count(grid, series, "collection_date", "pid", "n", "samples")
     return curve.where(F.col("cancer_type") != F.lit(cb.CONTROL)).select(
         "cancer_type", "proc_type", "collection_date", "pid", F.col("samples").cast("bigint")
     )
