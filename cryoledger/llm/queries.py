@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cryoledger.llm.benchmark_overlap import find_overlap, words_hit
 from cryoledger.llm.exact_copies import exact_copies
+from cryoledger.llm.language_id import fit_languages, identify_language
+from cryoledger.llm.lm_scoring import score_texts
 from cryoledger.llm.near_copies import near_copy_groups
-from cryoledger.llm.tables import read
+from cryoledger.llm.pieces import decode, encode, load_pieces
+from cryoledger.llm.tables import in_fold, read
+from cryoledger.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def exact_copy_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,3 +26,62 @@ def near_copy_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint over four-word shingles and its group of near copies."""
     groups = near_copy_groups(read(spark, folder, "documents"), words_in_shingle=4, max_bits=4)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def benchmark_overlap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document stand in ten-word passages of the benchmark's items."""
+    found = find_overlap(read(spark, folder, "documents"), read(spark, folder, "benchmark"), window=10)
+    hit = found.withColumn("n_hit", words_hit(F.col("spans")))
+    return hit.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_items").cast("long").alias("n_near_items"),
+    )
+
+
+def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of each document, by a model fitted on four of five labelled rows."""
+    docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
+    model = fit_toxicity(docs, labels.where(~in_fold("doc_id", 5, 0)))
+    return score_toxicity(docs.select("doc_id", "text"), model).select(
+        "doc_id",
+        in_fold("doc_id", 5, 0).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def piece_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Sampled SentencePiece ids of each document, and whether they decode to its exact text."""
+    pieces = load_pieces(default_piece_model())
+    coded = decode(encode(read(spark, folder, "documents").select("doc_id", "text"), pieces), pieces)
+    return coded.select(
+        "doc_id",
+        F.size("piece_ids").cast("long").alias("n_pieces"),
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless"),
+        "piece_ids",
+    )
+
+
+def default_piece_model() -> str:
+    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def language_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, by a model fitted on three of four labelled documents."""
+    docs = read(spark, folder, "documents")
+    model = fit_languages(docs.where(~in_fold("doc_id", 4, 2)))
+    return identify_language(docs.select("doc_id", "text"), model).select(
+        "doc_id", in_fold("doc_id", 4, 2).alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
+    )
+
+
+def text_score_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a language model that learns from nine of ten documents."""
+    scores = score_texts(read(spark, folder, "documents"), learn=~in_fold("doc_id", 10, 0))
+    return scores.select("doc_id", in_fold("doc_id", 10, 0).alias("held_out"), *scores.columns[1:])

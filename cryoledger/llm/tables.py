@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from cryoledger.session import new_work_dir
 
@@ -28,3 +29,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 def in_fold(key: str, modulus: int, remainder: int):
     """Whether the row's key falls into one of ``modulus`` folds, by the CRC-32 of its text."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % modulus == remainder, F.lit(False))
+
+
+def schema_with(df: DataFrame, column: str, kind: str | DataType) -> StructType:
+    """The schema of ``df`` with one more column at its end."""
+    return StructType([*df.schema.fields]).add(column, kind)

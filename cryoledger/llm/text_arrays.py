@@ -63,20 +63,29 @@ def words(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray) -> tuple
     return starts, np.flatnonzero(last) + 1, np.searchsorted(bounds, starts, "right") - 1
 
 
-def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte range, the same wherever its bytes stand.
+class RangeHashes:
+    """64-bit hashes of byte ranges, the same wherever the bytes stand.
 
-    Prefix sums of a polynomial give any range's hash in constant time, so overlapping windows
-    cost no more than separate words.
+    Prefix sums of a polynomial give any range's hash in constant time, so overlapping ranges cost no
+    more than separate words.
     """
-    powers = np.full(len(data) + 1, _BASE, np.uint64)
-    powers[0] = 1
-    np.multiply.accumulate(powers, out=powers)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUES[data] * powers[:-1], out=sums[1:])
-    powers[1:] = _INVERSE
-    powers[0] = 1
-    np.multiply.accumulate(powers, out=powers)
-    value = (sums[ends] - sums[starts]) * powers[starts]
-    value ^= value >> np.uint64(32)
-    return (value * np.uint64(0xD6E8FEB86659FD93)).view(np.int64)
+
+    def __init__(self, data: np.ndarray) -> None:
+        powers = np.full(len(data) + 1, _BASE, np.uint64)
+        powers[0] = 1
+        np.multiply.accumulate(powers, out=powers)
+        self._sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_VALUES[data] * powers[:-1], out=self._sums[1:])
+        powers[1:] = _INVERSE
+        powers[0] = 1
+        self._inverse = np.multiply.accumulate(powers, out=powers)
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        value = (self._sums[ends] - self._sums[starts]) * self._inverse[starts]
+        value ^= value >> np.uint64(32)
+        return (value * np.uint64(0xD6E8FEB86659FD93)).view(np.int64)
+
+
+def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each byte range of ``data``."""
+    return RangeHashes(data)(starts, ends)
