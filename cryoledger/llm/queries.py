@@ -12,7 +12,10 @@ from cryoledger.llm.exact_copies import exact_copies
 from cryoledger.llm.language_id import fit_languages, identify_language
 from cryoledger.llm.lm_scoring import score_texts
 from cryoledger.llm.near_copies import near_copy_groups
+from cryoledger.llm.page_text import main_text
 from cryoledger.llm.pieces import decode, encode, load_pieces
+from cryoledger.llm.privacy import KINDS, as_text, find_personal_data
+from cryoledger.llm.repeated_passages import remove_repeated
 from cryoledger.llm.tables import in_fold, read
 from cryoledger.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -85,3 +88,23 @@ def text_score_report(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is under a language model that learns from nine of ten documents."""
     scores = score_texts(read(spark, folder, "documents"), learn=~in_fold("doc_id", 10, 0))
     return scores.select("doc_id", in_fold("doc_id", 10, 0).alias("held_out"), *scores.columns[1:])
+
+
+def page_text_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    found = main_text(read(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data or words that reveal it."""
+    found = find_personal_data(read(spark, folder, "documents"))
+    base = F.filter("spans", lambda s: s["kind"] < KINDS.index("term"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, KINDS), F.sha2(as_text(base), 256).alias("base_sha256"), as_text(F.col("spans")).alias("spans"))
+
+
+def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 200 bytes or more that occur elsewhere."""
+    found = remove_repeated(read(spark, folder, "documents"), length=200)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
