@@ -86,30 +86,32 @@ def _lattice(hashed: RangeHashes, starts: np.ndarray, ends: np.ndarray, pieces:
     """
     marks, ids, lengths, maybe = pieces.lookup
     size = ends - starts
-    word = np.repeat(np.arange(len(starts)), size)
-    byte = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + starts[word]
-    left = ends[word] - byte
+    word = np.repeat(np.arange(len(starts), dtype=np.int32), size)
+    byte = np.arange(size.sum(), dtype=np.int32) + np.repeat((starts - np.cumsum(size) + size).astype(np.int32), size)
+    left = np.repeat(ends.astype(np.int32), size) - byte
+    own = np.arange(len(byte), dtype=np.int32)
     source, target, piece, rank = [], [], [], []
     for n, length in enumerate(lengths):
-        own = np.flatnonzero(left >= length)
+        own = own[left[own] >= length]  # lengths rise
         mark = hashed(byte[own], byte[own] + length)
-        hit = maybe[mark.view(np.uint64) >> np.uint64(44)]
-        own, mark = own[hit], mark[hit]
+        likely = np.flatnonzero(maybe[mark.view(np.uint64) >> np.uint64(44)])
+        mark = mark[likely]
         at = np.minimum(np.searchsorted(marks, mark), len(marks) - 1)
         hit = marks[at] == mark
-        own = own[hit]
-        node = own + word[own]
+        found = own[likely[hit]]
+        node = found + word[found]
         source.append(node)
         target.append(node + length)
         piece.append(ids[at[hit]])
-        rank.append(np.full(len(node), n))
+        rank.append(np.full(len(node), n, np.int8))
     source, target, piece, rank = map(np.concatenate, (source, target, piece, rank))
     nodes = int(size.sum()) + len(starts)
     first_node = np.cumsum(size + 1) - size - 1
     place = np.arange(nodes) - np.repeat(first_node, size + 1)
 
     order = np.argsort((place[target] * nodes + target) * len(lengths) + rank)  # by place, node, length
-    source, target, piece = source[order], target[order], piece[order]
+    source, target, piece = source[order], target[order], piece[order].astype(np.int32)
+    del order, rank, word, byte, left, own
     weight, steps = pieces.weights[piece], np.searchsorted(place[target], np.arange(1, place.max(initial=0) + 2))
     total = np.zeros(nodes)
     running = np.zeros(len(source))
@@ -182,7 +184,7 @@ def encode(docs: DataFrame, pieces: Pieces, key: str = "doc_id") -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text", 8 << 20):
+        for batch in blocks(batches, "text", 3 << 20):
             data, bounds = flat(batch.column("text"))
             keys = batch.column(key).cast(pa.int64()).fill_null(-1).to_numpy()
             ids, count = sample_pieces(data, bounds, keys, pieces)

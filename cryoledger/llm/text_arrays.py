@@ -17,7 +17,7 @@ _VALUES = np.random.default_rng(20_240_229).integers(0, 1 << 64, 256, dtype=np.u
 SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
 
 
-def blocks(batches: Iterator[pa.RecordBatch], column: str, limit: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def blocks(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The batches cut into slices of about ``limit`` bytes of text, or one longer row each."""
     for batch in batches:
         if not batch.num_rows:
