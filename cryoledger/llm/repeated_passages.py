@@ -66,7 +66,7 @@ def stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> dict[str, np
 
 def _find_stretches(docs: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text", 8 << 20):
+        for batch in blocks(batches, "text", 2 << 20):
             found = stretches(*flat(batch.column("text")), length)
             rows = pa.array(found["text"])
             values = [pa.array(found[c].astype(np.int32)) for c in ("start", "n")] + [pa.array(found[c]) for c in ("anchor", "whole")]
@@ -150,18 +150,19 @@ def remove_repeated(docs: DataFrame, length: int = 200) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash(text).alias("mark"), text.alias("text"))
     found = stored(_find_stretches(docs, length), "stretches")
-    example = F.min(F.struct(*_ROW, "start", "n")).alias("example")
-    kinds = found.groupBy("anchor", "whole").agg(F.count("*").alias("times"), example)
-    kinds = stored(kinds, "stretch-kinds")
-    varied = stored(kinds.groupBy("anchor").count().where("count > 1").select("anchor"), "varied-anchors")
-    unclear = kinds.join(varied, "anchor", "left_semi").select("anchor", "whole", "times", "example.*")
+    kinds = stored(found.groupBy("anchor", "whole").agg(F.count("*").alias("times")), "stretch-kinds")
+    varied = kinds.groupBy("anchor").agg((F.count("*") > 1).alias("varied"))
+    kinds = kinds.join(stored(varied.where("varied"), "varied-anchors"), "anchor", "left").where("times > 1 or varied")
+    placed = stored(found.drop("anchor").join(stored(kinds, "stretch-kinds"), "whole"), "repeated-stretches")
 
+    example = F.min(F.struct(*_ROW, "start", "n", "anchor", "times")).alias("example")
+    unclear = stored(placed.where("varied").groupBy("whole").agg(example).select("whole", "example.*"), "examples")
     chosen = unclear.groupBy(_ROW).agg(F.collect_list(F.struct("anchor", "whole", "start", "n")).alias("chosen"))
     repeated = _repeated_strings(_strings(_compressed(docs.where(F.octet_length("text") >= length)).join(stored(chosen, "chosen"), _ROW), length))
     edges = repeated.join(unclear.where("times = 1"), "whole").select(
         *_ROW, (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last") + length).alias("end")
     )
-    whole = found.join(kinds.where("times > 1").select("whole"), "whole").select(
+    whole = placed.where("times > 1").select(
         *_ROW, F.col("start").cast("long").alias("first"), (F.col("start") + F.col("n") - 1 + length).cast("long").alias("end")
     )
     spans = edges.union(whole).groupBy(_ROW).agg(F.collect_set(F.struct("first", "end")).alias("spans"))
