@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from cryoledger.llm.benchmark_overlap import find_overlap
 from cryoledger.llm.exact_copies import exact_copies
 from cryoledger.llm.near_copies import near_copy_groups
-from cryoledger.llm.pieces import decode, encode, load_pieces
-from cryoledger.llm.queries import default_piece_model
+from cryoledger.llm.queries import encoded_documents
 from cryoledger.llm.tables import in_fold, read, stored
 from cryoledger.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -50,10 +49,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents' SentencePiece ids, and whether they decode to the exact text."""
-    pieces = load_pieces(default_piece_model())
-    coded = decode(encode(docs.select("doc_id", "text"), pieces), pieces)
-    lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return coded.select("doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"), lossless.alias("lossless"))
+    return encoded_documents(docs)
 
 
 STAGES: list[tuple[str, Stage]] = [

@@ -7,7 +7,7 @@ to reach each byte, and samples backward from the end. Random numbers come from
 place in the text, so a rerun or another partitioning gives the same pieces.
 
 Pieces never run over the start of a word, so the lattice of a text falls apart into one for each
-word, and each distinct word of a batch is filtered once. Every byte also has a piece of its own;
+word, and a word that was met before is not filtered again. Every byte also has a piece of its own;
 whatever the text holds, its pieces join up to exactly that text.
 """
 
@@ -39,19 +39,21 @@ class Pieces:
     weights: np.ndarray
 
     @cached_property
-    def lookup(self) -> tuple[np.ndarray, np.ndarray, list[int], np.ndarray]:
-        """Sorted hashes of all pieces that can be used, their ids, their lengths in bytes, and a
-        table that tells by the first bits of a hash that it can't be a piece's."""
+    def lookup(self) -> tuple[np.ndarray, np.ndarray, int, np.ndarray]:
+        """Sorted hashes of all pieces that can be used, their ids, the greatest length in bytes, and a
+        table that tells by the first bits of a hash that no piece starts with such bytes."""
         used = [i for i, v in enumerate(self.values) if v and np.isfinite(self.weights[i])]
         data = np.frombuffer(b"".join(self.values[i] for i in used), np.uint8)
         ends = np.cumsum([len(self.values[i]) for i in used])
-        marks = RangeHashes(data)(np.concatenate(([0], ends[:-1])), ends)
+        hashed, starts = RangeHashes(data), np.concatenate(([0], ends[:-1]))
+        marks, longest = hashed(starts, ends), int((ends - starts).max())
         order = np.lexsort((-self.weights[used], marks))
         marks, ids = marks[order], np.array(used)[order]
         first = np.concatenate(([True], marks[1:] != marks[:-1]))  # the likelier of two equal pieces
-        maybe = np.zeros(1 << 20, bool)
-        maybe[marks.view(np.uint64) >> np.uint64(44)] = True
-        return marks[first], ids[first], sorted({len(self.values[i]) for i in used}), maybe
+        prefix = np.zeros(1 << 20, bool)
+        for length in range(1, longest + 1):
+            prefix[hashed(starts, np.minimum(starts + length, ends)).view(np.uint64) >> np.uint64(44)] = True
+        return marks[first], ids[first], longest, prefix
 
 
 def load_pieces(model_file: str, temperature: float = 1.0) -> Pieces:
@@ -84,32 +86,32 @@ def _lattice(hashed: RangeHashes, starts: np.ndarray, ends: np.ndarray, pieces:
     Word ``k`` has a node before each of its bytes and one at its end; its first is ``starts[k] + k``.
     Returns the first edge of each node, and for all edges the running probability, source and piece.
     """
-    marks, ids, lengths, maybe = pieces.lookup
+    marks, ids, longest, prefix = pieces.lookup
     size = ends - starts
     word = np.repeat(np.arange(len(starts), dtype=np.int32), size)
     byte = np.arange(size.sum(), dtype=np.int32) + np.repeat((starts - np.cumsum(size) + size).astype(np.int32), size)
     left = np.repeat(ends.astype(np.int32), size) - byte
     own = np.arange(len(byte), dtype=np.int32)
     source, target, piece, rank = [], [], [], []
-    for n, length in enumerate(lengths):
-        own = own[left[own] >= length]  # lengths rise
+    for length in range(1, longest + 1):
+        own = own[left[own] >= length]
         mark = hashed(byte[own], byte[own] + length)
-        likely = np.flatnonzero(maybe[mark.view(np.uint64) >> np.uint64(44)])
-        mark = mark[likely]
+        goes_on = prefix[mark.view(np.uint64) >> np.uint64(44)]
+        own, mark = own[goes_on], mark[goes_on]
         at = np.minimum(np.searchsorted(marks, mark), len(marks) - 1)
         hit = marks[at] == mark
-        found = own[likely[hit]]
+        found = own[hit]
         node = found + word[found]
         source.append(node)
         target.append(node + length)
         piece.append(ids[at[hit]])
-        rank.append(np.full(len(node), n, np.int8))
+        rank.append(np.full(len(node), length, np.int8))
     source, target, piece, rank = map(np.concatenate, (source, target, piece, rank))
     nodes = int(size.sum()) + len(starts)
     first_node = np.cumsum(size + 1) - size - 1
     place = np.arange(nodes) - np.repeat(first_node, size + 1)
 
-    order = np.argsort((place[target] * nodes + target) * len(lengths) + rank)  # by place, node, length
+    order = np.argsort((place[target] * nodes + target) * (longest + 1) + rank)  # by place, node, length
     source, target, piece = source[order], target[order], piece[order].astype(np.int32)
     del order, rank, word, byte, left, own
     weight, steps = pieces.weights[piece], np.searchsorted(place[target], np.arange(1, place.max(initial=0) + 2))
@@ -130,6 +132,41 @@ def _lattice(hashed: RangeHashes, starts: np.ndarray, ends: np.ndarray, pieces:
     return first_edge, last_edge, running, source, piece, first_node
 
 
+class WordLattices:
+    """Lattices of the words met so far, so that a word is filtered once for many texts.
+
+    They are dropped when they reach ``most`` nodes, which bounds their memory.
+    """
+
+    def __init__(self, pieces: Pieces, most: int = 1_000_000) -> None:
+        self._pieces, self._most = pieces, most
+        self._clear()
+
+    def _clear(self) -> None:
+        self._marks, self._first = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.low, self.high, self.source, self.piece = (np.zeros(0, np.int32) for _ in range(4))
+        self.running = np.zeros(0)
+
+    def first_nodes(self, hashed: RangeHashes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The first node of each word's lattice; a word's last node follows by its length."""
+        marks, example, word = np.unique(hashed(starts, ends), return_index=True, return_inverse=True)
+        if len(self.low) > self._most:
+            self._clear()
+        new = example[~np.isin(marks, self._marks, assume_unique=True)]
+        if len(new):
+            low, high, running, source, piece, first = _lattice(hashed, starts[new], ends[new], self._pieces)
+            nodes, edges = len(self.low), len(self.source)
+            self.low = np.concatenate((self.low, (low + edges).astype(np.int32)))
+            self.high = np.concatenate((self.high, (high + edges).astype(np.int32)))
+            self.source = np.concatenate((self.source, (source + nodes).astype(np.int32)))
+            self.piece = np.concatenate((self.piece, piece))
+            self.running = np.concatenate((self.running, running))
+            known = np.concatenate((self._marks, hashed(starts[new], ends[new])))
+            order = np.argsort(known)
+            self._marks, self._first = known[order], np.concatenate((self._first, first + nodes))[order]
+        return self._first[np.searchsorted(self._marks, marks)][word]
+
+
 def _uniform(seed: np.ndarray, step: int) -> np.ndarray:
     """A random number from 0 to 1 for each seed, by a counter-based generator."""
     x = seed + np.uint64(step * 0x9E3779B97F4A7C15 & (1 << 64) - 1)
@@ -138,7 +175,7 @@ def _uniform(seed: np.ndarray, step: int) -> np.ndarray:
     return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)).astype(float) / (1 << 53)
 
 
-def sample_pieces(data: np.ndarray, bounds: np.ndarray, keys: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+def sample_pieces(data: np.ndarray, bounds: np.ndarray, keys: np.ndarray, lattices: WordLattices) -> tuple[np.ndarray, np.ndarray]:
     """One sampled segmentation of each text: all piece ids in order, and their number by text."""
     space = data == 32
     first = np.zeros(len(data), bool)
@@ -149,23 +186,20 @@ def sample_pieces(data: np.ndarray, bounds: np.ndarray, keys: np.ndarray, pieces
         return np.zeros(0, np.int32), np.zeros(len(keys), np.int64)
     ends = np.append(starts[1:], len(data))
     text = np.searchsorted(bounds, starts, "right") - 1
-    hashed = RangeHashes(data)
-    _, example, word = np.unique(hashed(starts, ends), return_index=True, return_inverse=True)
-    first_edge, last_edge, running, source, piece, first_node = _lattice(hashed, starts[example], ends[example], pieces)
+    home = lattices.first_nodes(RangeHashes(data), starts, ends)
 
     seed = keys[text].view(np.uint64) * np.uint64(0xD1342543DE82EF95) + (starts - bounds[text]).astype(np.uint64)
-    home = first_node[word]
     node = home + (ends - starts)
     active, drawn = np.arange(len(starts)), []
     while active.size:
-        low, high = first_edge[node[active]], last_edge[node[active]]
+        low, high = lattices.low[node[active]], lattices.high[node[active]]
         wanted = _uniform(seed[active], len(drawn) + 1)
         while (open_ := low < high).any():
             middle = (low + high) // 2
-            right = open_ & (running[middle] <= wanted)
+            right = open_ & (lattices.running[middle] <= wanted)
             low, high = np.where(right, middle + 1, low), np.where(open_ & ~right, middle, high)
-        drawn.append((active, piece[low]))
-        node[active] = source[low]
+        drawn.append((active, lattices.piece[low]))
+        node[active] = lattices.source[low]
         active = active[node[active] > home[active]]
     count = np.zeros(len(starts), np.int64)
     for own, _ in drawn:
@@ -184,10 +218,11 @@ def encode(docs: DataFrame, pieces: Pieces, key: str = "doc_id") -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text", 3 << 20):
+        lattices = WordLattices(pieces)
+        for batch in blocks(batches, "text", 2 << 20):
             data, bounds = flat(batch.column("text"))
             keys = batch.column(key).cast(pa.int64()).fill_null(-1).to_numpy()
-            ids, count = sample_pieces(data, bounds, keys, pieces)
+            ids, count = sample_pieces(data, bounds, keys, lattices)
             offsets = pa.array(np.concatenate(([0], np.cumsum(count))).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.ListArray.from_arrays(offsets, pa.array(ids))], [*batch.schema.names, "piece_ids"]

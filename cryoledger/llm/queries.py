@@ -16,7 +16,7 @@ from cryoledger.llm.page_text import main_text
 from cryoledger.llm.pieces import decode, encode, load_pieces
 from cryoledger.llm.privacy import KINDS, as_text, find_personal_data
 from cryoledger.llm.repeated_passages import remove_repeated
-from cryoledger.llm.tables import in_fold, read
+from cryoledger.llm.tables import in_fold, read, stored
 from cryoledger.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -60,13 +60,16 @@ def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_report(spark: SparkSession, folder: str) -> DataFrame:
     """Sampled SentencePiece ids of each document, and whether they decode to its exact text."""
+    return encoded_documents(read(spark, folder, "documents"))
+
+
+def encoded_documents(docs: DataFrame) -> DataFrame:
+    """``(doc_id, n_pieces, lossless, piece_ids)``; the ids are stored before they are decoded."""
     pieces = load_pieces(default_piece_model())
-    coded = decode(encode(read(spark, folder, "documents").select("doc_id", "text"), pieces), pieces)
-    return coded.select(
-        "doc_id",
-        F.size("piece_ids").cast("long").alias("n_pieces"),
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless"),
-        "piece_ids",
+    mark = F.xxhash64(F.coalesce("text", F.lit(""))).alias("mark")
+    coded = stored(encode(docs.select("doc_id", "text"), pieces).select("doc_id", mark, "piece_ids"), "piece-ids")
+    return decode(coded, pieces).select(
+        "doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), (F.xxhash64("decoded") == F.col("mark")).alias("lossless"), "piece_ids"
     )
 
 
