@@ -132,7 +132,7 @@ def _places(postings: np.ndarray, total: int, windows: np.ndarray, order: np.nda
 
 def _search(index: DataFrame, tests: pa.Table, window: int, slop: int) -> DataFrame:
     """Hits of one block of test windows in every document."""
-    sizes = np.array([len(t) for t in tests.column("terms")])
+    sizes = np.array([len(t) for t in tests.column("terms")], np.int64)
     vocabulary, numbers = np.unique(tests.column("terms").combine_chunks().flatten().to_numpy(), return_inverse=True)
     vocabulary = vocabulary if len(vocabulary) else np.zeros(1, np.int64)
     windows = np.full((len(sizes), window), -1, np.int32)
