@@ -138,7 +138,7 @@ class WordLattices:
     They are dropped when they reach ``most`` nodes, which bounds their memory.
     """
 
-    def __init__(self, pieces: Pieces, most: int = 1_000_000) -> None:
+    def __init__(self, pieces: Pieces, most: int = 500_000) -> None:
         self._pieces, self._most = pieces, most
         self._clear()
 
@@ -219,7 +219,7 @@ def encode(docs: DataFrame, pieces: Pieces, key: str = "doc_id") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattices = WordLattices(pieces)
-        for batch in blocks(batches, "text", 2 << 20):
+        for batch in blocks(batches, "text", 1 << 20):
             data, bounds = flat(batch.column("text"))
             keys = batch.column(key).cast(pa.int64()).fill_null(-1).to_numpy()
             ids, count = sample_pieces(data, bounds, keys, lattices)
