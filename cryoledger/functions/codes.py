@@ -7,15 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whole numbers below this magnitude are printed without a fraction; larger ones keep Spark's
-# double text so that the cast to bigint can never overflow.
-_WHOLE_LIMIT = 1e15
-
 
 def code_text(code: Column) -> Column:
     """A numeric code as text: ``9.0`` gives ``"9"``, ``1.5`` gives ``"1.5"``, null stays null."""
-    whole = (code == F.floor(code)) & (F.abs(code) < F.lit(_WHOLE_LIMIT))
-    return F.when(whole, code.cast("bigint").cast("string")).otherwise(code.cast("string"))
+    return F.when(code == F.rint(code), F.format_string("%.0f", code.cast("double"))).otherwise(code.cast("string"))
 
 
 def decode(code: Column, labels: Mapping[int, str]) -> Column:

@@ -1,19 +1,21 @@
 """One entry point per job: ``job(spark, source_dir) -> DataFrame``.
 
 ``source_dir`` holds the raw feed tables (``<source_dir>/<table>.parquet``). Jobs that store
-tables write them under a new folder in the session's shared checkpoint folder (see
-``session.shared_dir``). The reference time of look-back reports is ``DEFAULT_AS_OF`` unless
+tables write them under ``root``, by default one folder for each ``source_dir`` in the shared
+checkpoint folder (see ``curated_root``), where a later run replaces them. The reference time of look-back reports is ``DEFAULT_AS_OF`` unless
 given.
 """
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cryoledger.plans import curate, inventory, lookup, merge, quality, reports
-from cryoledger.session import new_work_dir
-from cryoledger.sources.sinks import read_table, write_table
+from cryoledger.session import shared_dir
+from cryoledger.sources.sinks import write_table
 from cryoledger.sources.tables import RAW_TABLES, read_raw
 
 # Reference time of the look-back reports when none is given: after the last export.
@@ -47,20 +49,34 @@ def _requests(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------- curation
 
 
-def build_identity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return identity_of(spark, source_dir)
+def curated_root(spark: SparkSession, source_dir: str) -> str:
+    """Where the curated tables of one source folder lie unless a job is given another root."""
+    return f"{shared_dir(spark)}/curated-{sha256(source_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def _replace(spark: SparkSession, source_dir: str, root: str | None, table: str, rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as the table's new version and return the stored table."""
+    return spark.read.parquet(write_table(rows, root or curated_root(spark, source_dir), table))
+
+
+def build_identity(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the stored identity table."""
+    return _replace(spark, source_dir, root, "identity", identity_of(spark, source_dir))
 
 
-def build_enrolment(spark: SparkSession, source_dir: str) -> DataFrame:
-    return enrolment_of(spark, source_dir).orderBy(F.col("initial_visit").asc_nulls_last())
+def build_enrolment(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the stored enrolment table, ordered by first visit."""
+    return _replace(spark, source_dir, root, "enrolment", enrolment_of(spark, source_dir).orderBy(F.col("initial_visit").asc_nulls_last())).orderBy(F.col("initial_visit").asc_nulls_last())
 
 
-def build_aliquots(spark: SparkSession, source_dir: str) -> DataFrame:
-    return aliquots_of(spark, source_dir)
+def build_aliquots(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the stored aliquot table."""
+    return _replace(spark, source_dir, root, "aliquots", aliquots_of(spark, source_dir))
 
 
-def build_draws(spark: SparkSession, source_dir: str) -> DataFrame:
-    return draws_of(spark, source_dir)
+def build_draws(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the stored draws table."""
+    return _replace(spark, source_dir, root, "draws", draws_of(spark, source_dir))
 
 
 def _extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -69,20 +85,24 @@ def _extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     )
 
 
-def build_extract_p(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _extract(spark, source_dir, "p")
+def build_extract_p(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the stored patient extract."""
+    return _replace(spark, source_dir, root, "extract_p", _extract(spark, source_dir, "p"))
 
 
-def build_extract_d(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _extract(spark, source_dir, "d")
+def build_extract_d(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the stored diagnosis extract."""
+    return _replace(spark, source_dir, root, "extract_d", _extract(spark, source_dir, "d"))
 
 
-def build_extract_v(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _extract(spark, source_dir, "v")
+def build_extract_v(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the stored visit extract."""
+    return _replace(spark, source_dir, root, "extract_v", _extract(spark, source_dir, "v"))
 
 
-def build_extract_s(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _extract(spark, source_dir, "s")
+def build_extract_s(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the stored specimen extract."""
+    return _replace(spark, source_dir, root, "extract_s", _extract(spark, source_dir, "s"))
 
 
 def dictionary_schema(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -93,16 +113,15 @@ def metastases_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return curate.build_metastases(_raw(spark, source_dir, "metastases_rows"))
 
 
-def refresh_all(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild the eight curated tables into a new folder and report their row counts."""
+def refresh_all(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the eight curated tables, replacing their previous versions, and report their row counts."""
     raw = {name: _raw(spark, source_dir, name) for name in RAW_TABLES}
-    return curate.refresh(spark, raw, new_work_dir(spark, "curated"))
+    return curate.refresh(spark, raw, root or curated_root(spark, source_dir))
 
 
-def identity_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the identity exports into a keyed identity table and return the stored table."""
-    root = new_work_dir(spark, "identity")
-    return merge.upsert_identity(spark, root, _raw(spark, source_dir, "id_feeds"))
+def identity_upsert(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the identity exports into the stored keyed identity table and return it."""
+    return merge.upsert_identity(spark, root or curated_root(spark, source_dir), _raw(spark, source_dir, "id_feeds"))
 
 
 # ---------------------------------------------------------------------------- lookups
@@ -277,13 +296,8 @@ def first_sample_curves(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.first_sample_curves(draws_of(spark, source_dir), enrolment_of(spark, source_dir))
 
 
-def weekly_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild the draws and enrolment tables (identity is read, not rebuilt), then write and
-    return the weekly report table."""
-    root = new_work_dir(spark, "weekly")
-    identity_path = write_table(identity_of(spark, source_dir), root, "identity")
-    identity = spark.read.parquet(identity_path)
-    write_table(draws_of(spark, source_dir), root, "draws")
-    write_table(curate.build_enrolment(_raw(spark, source_dir, "tracker_rows"), identity), root, "enrolment")
-    report = reports.weekly_report(read_table(spark, root, "enrolment"), read_table(spark, root, "draws"))
-    return spark.read.parquet(write_table(report, root, "weekly_report"))
+def weekly_report(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the draws and enrolment tables (not identity), then write and return the weekly report."""
+    draws = build_draws(spark, source_dir, root)
+    enrolment = build_enrolment(spark, source_dir, root)
+    return _replace(spark, source_dir, root, "weekly_report", reports.weekly_report(enrolment, draws))

@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from cryoledger.functions.types import spark_type_for
 
-# A data dictionary is metadata: one entry per field of an extract. Refuse anything larger,
-# which would mean the wrong table was passed in.
-MAX_DICTIONARY_ENTRIES = 100_000
-
 
 def latest_entries(entries: DataFrame) -> DataFrame:
     """One row per (extract, field): the dtype of the entry with the largest ``entry_no``."""
@@ -22,15 +18,13 @@ def latest_entries(entries: DataFrame) -> DataFrame:
 def resolve_dictionary(entries: DataFrame, extract: str) -> dict[str, str]:
     """Declared dtype of every field of one extract; a later entry overrides an earlier one.
 
-    Collects the (bounded) dictionary to the driver, since it decides the output schema.
+    Collects the dictionary, one row per column of the extract, since it decides the output schema.
     """
     rows = (
         latest_entries(entries.where(F.col("extract") == F.lit(extract)))
         .select("field", "dtype")
         .collect()
     )
-    if len(rows) > MAX_DICTIONARY_ENTRIES:
-        raise ValueError(f"dictionary for {extract!r} has {len(rows)} entries")
     return {r["field"]: r["dtype"] for r in rows}
 
 

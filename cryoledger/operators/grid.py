@@ -9,60 +9,30 @@ calendar and the code books.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Series are code-book combinations (such as cancer type x sample type). More than this means
-# free text is being used as a series key, which a grid cannot hold.
-MAX_SERIES = 10_000
 
-
-def _same(column: str, value) -> Column:
-    return F.col(column).eqNullSafe(F.lit(value))
-
-
-def zero_filled_grid(
-    counts: DataFrame,
-    row_keys: Sequence[str],
-    series_keys: Sequence[str],
-    value: str,
-    max_series: int = MAX_SERIES,
-) -> DataFrame:
+def zero_filled_grid(counts: DataFrame, row_keys: Sequence[str], series_keys: Sequence[str], value: str) -> DataFrame:
     """Give every series a row at every row key, with ``value`` 0 where it has none.
 
     ``counts`` holds observed ``(row_keys, series_keys, value)`` cells. Row keys are those
-    present in ``counts``; so are series. The series list is collected (it is bounded by the
-    code books and checked); the grid is then built by one aggregation on the row keys, which
-    folds each row key's cells into one row, and an ``inline`` that unfolds it per series.
+    present in ``counts``; so are series. Each row key's cells are folded into one row, which then
+    unfolds into one row per series; the list of series is a single row beside it.
     """
     counts = counts.checkpoint(eager=True)
-    # Fetch one more series than allowed, only to detect (and refuse) an oversized grid.
-    found = counts.select(*series_keys).distinct().limit(max_series + 1).collect()
-    if len(found) > max_series:
-        raise ValueError(f"more than {max_series} series: the grid limit is exceeded")
-    series = sorted((tuple(r) for r in found), key=lambda t: tuple((v is None, v) for v in t))
-    if not series:
-        return counts.select(*row_keys, *series_keys, value).where(F.lit(False))
-    cells = []
-    for i, key in enumerate(series):
-        test = reduce(lambda a, b: a & b, [_same(k, v) for k, v in zip(series_keys, key)])
-        cells.append(F.sum(F.when(test, F.col(value))).alias(f"_cell{i}"))
-    value_type = counts.schema[value].dataType
-    wide = counts.groupBy(*row_keys).agg(*cells)
-    unfolded = F.inline(
-        F.array(
-            *[
-                F.struct(
-                    *[F.lit(v).cast(counts.schema[k].dataType).alias(k) for k, v in zip(series_keys, key)],
-                    F.coalesce(F.col(f"_cell{i}"), F.lit(0).cast(value_type)).alias(value),
-                )
-                for i, key in enumerate(series)
-            ]
-        )
-    )
-    return wide.select(*row_keys, unfolded)
+    kind = counts.schema[value].dataType
+    series = counts.select(F.struct(*series_keys).alias("s")).distinct().agg(F.collect_list("s").alias("_series"))
+    cell = F.struct(F.struct(*series_keys).alias("key"), F.col(value).alias("value"))
+    folded = counts.groupBy(*row_keys).agg(F.collect_list(cell).alias("_cells"))
+
+    def total(key: Column) -> Column:
+        own = F.filter("_cells", lambda c: c["key"].eqNullSafe(key))
+        return F.aggregate(own, F.lit(0).cast(kind), lambda a, c: (a + F.coalesce(c["value"], F.lit(0))).cast(kind))
+
+    unfolded = F.transform("_series", lambda s: F.struct(*[s[k].alias(k) for k in series_keys], total(s).alias(value)))
+    return folded.join(F.broadcast(series)).select(*row_keys, F.inline(unfolded))
 
 
 def running_total(

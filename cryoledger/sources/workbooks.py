@@ -56,13 +56,26 @@ def _is_date_code(code: str) -> bool:
     return text != "general" and any(ch in text for ch in "dmyhs")
 
 
+def _text(node) -> str:
+    """The text of a string item, with escapes such as ``_x000D_`` decoded."""
+    raw = "".join(t.text or "" for t in node.iter(_MAIN + "t"))
+    return re.sub(r"_x([0-9A-Fa-f]{4})_", lambda m: chr(int(m[1], 16)), raw)
+
+
+def _epoch(book: zipfile.ZipFile) -> dt.datetime:
+    """Day zero of the workbook's dates; workbooks can count from 1904."""
+    properties = ET.fromstring(book.read("xl/workbook.xml")).find("m:workbookPr", _NS)
+    late = properties is not None and properties.get("date1904") in ("1", "true")
+    return dt.datetime(1904, 1, 1) if late else _EXCEL_EPOCH
+
+
 def _shared_strings(book: zipfile.ZipFile) -> list[str]:
     try:
         data = book.read("xl/sharedStrings.xml")
     except KeyError:
         return []
     root = ET.fromstring(data)
-    return ["".join(t.text or "" for t in si.iter(_MAIN + "t")) for si in root.findall("m:si", _NS)]
+    return [_text(si) for si in root.findall("m:si", _NS)]
 
 
 def _date_styles(book: zipfile.ZipFile) -> set[int]:
@@ -100,12 +113,12 @@ def _sheet_parts(book: zipfile.ZipFile) -> list[tuple[str, str]]:
     return parts
 
 
-def _cell_value(cell, strings: list[str], date_styles: set[int]):
+def _cell_value(cell, strings: list[str], date_styles: set[int], epoch: dt.datetime = _EXCEL_EPOCH):
     """A cell as str, float, bool or datetime (or None when empty)."""
     kind = cell.get("t", "n")
     if kind == "inlineStr":
         node = cell.find("m:is", _NS)
-        return "".join(t.text or "" for t in node.iter(_MAIN + "t")) if node is not None else None
+        return _text(node) if node is not None else None
     v = cell.find("m:v", _NS)
     if v is None or v.text is None:
         return None
@@ -117,11 +130,11 @@ def _cell_value(cell, strings: list[str], date_styles: set[int]):
         return v.text == "1"
     number = float(v.text)
     if int(cell.get("s", "0")) in date_styles:
-        return _EXCEL_EPOCH + dt.timedelta(microseconds=round(number * 86_400_000_000))
+        return epoch + dt.timedelta(microseconds=round(number * 86_400_000_000))
     return number
 
 
-def _convert(value, spark_type: T.DataType):
+def _convert(value, spark_type: T.DataType, epoch: dt.datetime = _EXCEL_EPOCH):
     if value is None:
         return None
     if isinstance(spark_type, T.StringType):
@@ -145,7 +158,7 @@ def _convert(value, spark_type: T.DataType):
         if isinstance(value, dt.datetime):
             return value
         if isinstance(value, float):
-            return _EXCEL_EPOCH + dt.timedelta(microseconds=round(value * 86_400_000_000))
+            return epoch + dt.timedelta(microseconds=round(value * 86_400_000_000))
         return dt.datetime.fromisoformat(value)
     if isinstance(spark_type, T.DateType):
         return _convert(value, T.TimestampNTZType()).date()
@@ -170,6 +183,7 @@ def parse_workbook(
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         strings = _shared_strings(book)
         date_styles = _date_styles(book)
+        epoch = _epoch(book)
         for name, part in _sheet_parts(book):
             if wanted is not None and name not in wanted:
                 continue
@@ -182,7 +196,7 @@ def parse_workbook(
                     for position, cell in enumerate(row.findall("m:c", _NS)):
                         ref = cell.get("r")
                         index = _column_index(_CELL_REF.match(ref).group(1)) if ref else position
-                        value = _cell_value(cell, strings, date_styles)
+                        value = _cell_value(cell, strings, date_styles, epoch)
                         if value is not None and value != "":
                             cells[index] = value
                     row.clear()
@@ -199,7 +213,7 @@ def parse_workbook(
                     for index, value in cells.items():
                         column = header[index] if index < len(header) else blank_header
                         if column in declared:
-                            out[column] = _convert(value, declared[column])
+                            out[column] = _convert(value, declared[column], epoch)
                     yield out
 
 

@@ -25,8 +25,8 @@ def test_decode_keeps_unknown_codes_as_text(spark):
 
 
 def test_code_text_of_large_whole_numbers(spark):
-    df = spark.createDataFrame([(12.0,), (1e20,)], "c double")
-    assert [r[0] for r in df.select(code_text(F.col("c"))).collect()] == ["12", "1.0E20"]
+    df = spark.createDataFrame([(12.0,), (1e15,), (1e20,)], "c double")
+    assert [r[0] for r in df.select(code_text(F.col("c"))).collect()] == ["12", "1000000000000000", "100000000000000000000"]
 
 
 def test_collection_date_forms(spark):

@@ -28,7 +28,7 @@ def test_windows_are_partitioned(spark, sf001):
     for name in ["accruals_by_disease", "sample_curves_daily", "sample_curves_visit"]:
         plan = _plan(getattr(jobs, name)(spark, sf001))
         for line in plan.splitlines():
-            if "Window [" in line and "Window" in line.strip().split(" ")[0]:
+            if "Window [" in line:
                 assert "windowspecdefinition(" in line and "windowspecdefinition(month" not in line
 
 
