@@ -13,7 +13,7 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cryoledger.plans import curate, inventory, lookup, merge, quality, reports
+from cryoledger.plans import curate, inventory, lookup, merge, quality, reports, reviews
 from cryoledger.session import shared_dir
 from cryoledger.sources.sinks import write_table
 from cryoledger.sources.tables import RAW_TABLES, read_raw
@@ -146,31 +146,23 @@ def resolve_pids_by_name_exact(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def aliquot_detail(spark: SparkSession, source_dir: str) -> DataFrame:
-    identity = identity_of(spark, source_dir)
     return lookup.aliquot_detail(
-        _requests(spark, source_dir), identity, curate.build_aliquots(_raw(spark, source_dir, "aliquot_rows"), identity)
+        _requests(spark, source_dir), identity_of(spark, source_dir), _raw(spark, source_dir, "aliquot_rows")
     )
 
 
-def aliquot_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    identity = identity_of(spark, source_dir)
+def aliquot_summary(spark: SparkSession, source_dir: str, available_only: bool = False) -> DataFrame:
     return lookup.aliquot_summary(
-        _requests(spark, source_dir), identity, curate.build_aliquots(_raw(spark, source_dir, "aliquot_rows"), identity)
+        _requests(spark, source_dir), identity_of(spark, source_dir), _raw(spark, source_dir, "aliquot_rows"), available_only
     )
 
 
 def aliquot_summary_available(spark: SparkSession, source_dir: str) -> DataFrame:
-    identity = identity_of(spark, source_dir)
-    return lookup.aliquot_summary(
-        _requests(spark, source_dir),
-        identity,
-        curate.build_aliquots(_raw(spark, source_dir, "aliquot_rows"), identity),
-        available_only=True,
-    )
+    return aliquot_summary(spark, source_dir, available_only=True)
 
 
 def aliquot_summary_all_patients(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lookup.summarise_aliquots(aliquots_of(spark, source_dir))
+    return lookup.summarise_aliquots(_raw(spark, source_dir, "aliquot_rows"), identity_of(spark, source_dir))
 
 
 def schedule_prep(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -301,3 +293,58 @@ def weekly_report(spark: SparkSession, source_dir: str, root: str | None = None)
     draws = build_draws(spark, source_dir, root)
     enrolment = build_enrolment(spark, source_dir, root)
     return _replace(spark, source_dir, root, "weekly_report", reports.weekly_report(enrolment, draws))
+
+
+# ---------------------------------------------------------------------------- reviews
+
+
+def metastasis_by_disease(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reviews.metastasis_by_disease(_raw(spark, source_dir, "metastases_rows"))
+
+
+def extract_visit_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    entries = _raw(spark, source_dir, "dictionary_entries")
+    blood_visits = curate.build_extract(_raw(spark, source_dir, "extract_v_blood"), entries, "v")
+    return reviews.visit_timeline(_extract(spark, source_dir, "v"), blood_visits, draws_of(spark, source_dir))
+
+
+def samples_without_consent(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reviews.samples_without_consent(_raw(spark, source_dir, "aliquot_rows"), _raw(spark, source_dir, "tracker_rows"))
+
+
+def peak_volume_by_patient(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reviews.peak_volume_by_patient(draws_of(spark, source_dir))
+
+
+def freeze_delay_by_processor(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reviews.freeze_delay_by_processor(_raw(spark, source_dir, "aliquot_rows"))
+
+
+def annotated_specimens(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reviews.annotated_specimens(
+        draws_of(spark, source_dir),
+        _extract(spark, source_dir, "p"),
+        _extract(spark, source_dir, "d"),
+        _raw(spark, source_dir, "metastases_rows"),
+    )
+
+
+def patient_timeline(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the curated tables that hold dated events and read the timeline from them."""
+    return reviews.patient_timeline(
+        build_enrolment(spark, source_dir, root),
+        build_draws(spark, source_dir, root),
+        build_extract_d(spark, source_dir, root),
+        build_extract_v(spark, source_dir, root),
+        _replace(spark, source_dir, root, "metastases", metastases_table(spark, source_dir)),
+    )
+
+
+def aliquot_requests_fulfilment(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the identity and aliquot tables and answer every request from them."""
+    identity, aliquots = build_identity(spark, source_dir, root), build_aliquots(spark, source_dir, root)
+    return reviews.requests_fulfilment(_requests(spark, source_dir), identity, aliquots)
+
+
+def roster_name_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reviews.roster_name_suggestions(_raw(spark, source_dir, "rosters"), _raw(spark, source_dir, "tracker_rows"))

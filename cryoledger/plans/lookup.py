@@ -20,11 +20,11 @@ from cryoledger.functions import (
     last_name_of,
     lookback_start,
 )
-from cryoledger.plans.curate import ALIQUOT_COLUMNS
+from cryoledger.plans.curate import ALIQUOT_COLUMNS, build_aliquots
 
-SUMMARY_KEYS = (
-    "pid", "mrn", "first_name", "last_name", "specimen_id", "collection_date", "processing_type",
-)
+PERSON_KEYS = ("pid", "mrn", "first_name", "last_name")
+SPECIMEN_KEYS = ("pid", "specimen_id", "collection_date", "processing_type")
+SUMMARY_KEYS = PERSON_KEYS + SPECIMEN_KEYS[1:]
 
 # ---------------------------------------------------------------------------- names
 
@@ -85,17 +85,17 @@ def resolve_pids_by_name(requests: DataFrame, identity: DataFrame, exact: bool =
     By default first and last names are tested separately: the row's first name must be one of
     the request's first names and its last name one of its last names, not necessarily from the
     same line (so Ann Lee and Bo Poe also find Ann Poe). With ``exact`` the pair must match one
-    requested line. Matching joins on the name, never pairs up requested names.
+    requested line. Names that identity lacks are dropped before a request's first and last
+    names are paired, and identity joins on the whole pair.
     """
     names = requested_names(requests)
     people = identity.select("pid", "first_name", "last_name")
     if exact:
         pairs = names.distinct()
         return people.join(pairs, ["first_name", "last_name"]).select("request_id", "pid")
-    firsts = names.select("request_id", "first_name").distinct()
-    lasts = names.select("request_id", "last_name").distinct()
-    candidates = people.join(firsts, "first_name")
-    return candidates.join(lasts, ["request_id", "last_name"], "left_semi").select("request_id", "pid")
+    known = lambda name: names.select("request_id", name).distinct().join(people.select(name), name, "left_semi")
+    pairs = known("first_name").join(known("last_name"), "request_id")
+    return people.join(pairs, ["first_name", "last_name"]).select("request_id", "pid")
 
 
 def requested_pids(requests: DataFrame, identity: DataFrame) -> DataFrame:
@@ -116,44 +116,44 @@ def requested_pids(requests: DataFrame, identity: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------- aliquots
 
 
-def aliquot_rows_for(requests: DataFrame, identity: DataFrame, aliquots: DataFrame) -> DataFrame:
-    """Every curated aliquot row of each request's patients, tagged with the request id.
+def aliquot_detail(requests: DataFrame, identity: DataFrame, aliquot_rows: DataFrame) -> DataFrame:
+    """Curated aliquot rows per request, ordered by request, pid and collection date (nulls last).
 
-    Request pids are distinct, so only repeated aliquot rows repeat.
+    Rows of patients that nobody asks for are left out before identity joins. Request pids are
+    distinct, so only repeated aliquot rows repeat.
     """
     pids = requested_pids(requests, identity)
-    return aliquots.join(pids, "pid").select("request_id", *ALIQUOT_COLUMNS)
-
-
-def aliquot_detail(requests: DataFrame, identity: DataFrame, aliquots: DataFrame) -> DataFrame:
-    """Aliquot rows per request, ordered by request, pid and collection date (nulls last)."""
-    return aliquot_rows_for(requests, identity, aliquots).orderBy(
+    wanted = build_aliquots(aliquot_rows.join(pids, "pid", "left_semi"), identity)
+    return wanted.join(pids, "pid").select("request_id", *ALIQUOT_COLUMNS).orderBy(
         "request_id", "pid", F.col("collection_date").asc_nulls_last()
     )
 
 
-def summarise_aliquots(rows: DataFrame, keys=SUMMARY_KEYS, available_only: bool = False) -> DataFrame:
-    """Aliquot count per distinct key combination; rows with a null key are left out.
+def summarise_aliquots(aliquot_rows: DataFrame, identity: DataFrame, available_only: bool = False) -> DataFrame:
+    """Aliquot count per distinct combination of ``SUMMARY_KEYS``; rows with a null key are left out.
 
     By default every aliquot counts whatever its status; ``available_only`` first drops those
-    whose status contains "Not Available" (case-sensitive, null kept).
+    whose status contains "Not Available" (case-sensitive, null kept). An aliquot counts once for
+    each identity row of its pid. Both sides are counted before they join, so a pid with very many
+    aliquots is reduced where its rows lie.
     """
     if available_only:
-        rows = rows.where(is_available(F.col("status")))
-    keys = list(keys)
-    return (
-        rows.dropna(subset=[k for k in keys if k != "request_id"])
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("aliquot_count"))
-    )
+        aliquot_rows = aliquot_rows.where(is_available(F.col("status")))
+    held = aliquot_rows.dropna(subset=list(SPECIMEN_KEYS)).groupBy(*SPECIMEN_KEYS).agg(F.count(F.lit(1)).alias("n"))
+    people = identity.dropna(subset=list(PERSON_KEYS)).groupBy(*PERSON_KEYS).agg(F.count(F.lit(1)).alias("times"))
+    return held.join(people, "pid").select(*SUMMARY_KEYS, (F.col("n") * F.col("times")).alias("aliquot_count"))
 
 
 def aliquot_summary(
-    requests: DataFrame, identity: DataFrame, aliquots: DataFrame, available_only: bool = False
+    requests: DataFrame, identity: DataFrame, aliquot_rows: DataFrame, available_only: bool = False
 ) -> DataFrame:
-    """Aliquot counts per request, patient, specimen, collection date and processing type."""
-    rows = aliquot_rows_for(requests, identity, aliquots)
-    return summarise_aliquots(rows, ("request_id",) + SUMMARY_KEYS, available_only)
+    """Aliquot counts per request, patient, specimen, collection date and processing type.
+
+    Only the requested patients' aliquots are counted, once for all requests.
+    """
+    pids = requested_pids(requests, identity)
+    counted = summarise_aliquots(aliquot_rows.join(pids, "pid", "left_semi"), identity, available_only)
+    return counted.join(pids, "pid").select("request_id", *SUMMARY_KEYS, "aliquot_count")
 
 
 # ---------------------------------------------------------------------------- draws per patient

@@ -10,13 +10,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cryoledger import codebooks as cb
 from cryoledger.functions import as_of_timestamp, month_end
 from cryoledger.operators import running_total, zero_filled_grid
-from cryoledger.operators.prefix import day_blocked_running_count
 
 # ---------------------------------------------------------------------------- accruals
 
@@ -176,16 +175,24 @@ def sample_curves_visit(draws: DataFrame, enrolment: DataFrame) -> DataFrame:
     """Cumulative distinct samples per series at every visit point ``(collection_date, pid)``.
 
     Points come from all samples, controls included; each series has a value at every point.
-    The running count is split by day (see ``day_blocked_running_count``) so that no window
-    partition holds a whole series.
+    Points are cut into blocks of their order. A block starts from what each series had before it
+    and counts on alone, so no task holds a whole series and the long result is never shuffled.
     """
-    kept = samples(draws, enrolment)
     series = ["cancer_type", "proc_type"]
-    cells = kept.groupBy("collection_date", "pid", *series).agg(F.count(F.lit(1)).alias("n"))
-    grid = zero_filled_grid(cells, ["collection_date", "pid"], series, "n")
-    curve = day_blocked_running_count(grid, series, "collection_date", "pid", "n", "samples")
-    return curve.where(F.col("cancer_type") != F.lit(cb.CONTROL)).select(
-        "cancer_type", "proc_type", "collection_date", "pid", F.col("samples").cast("bigint")
+    points = samples(draws, enrolment).groupBy("collection_date", "pid").agg(F.collect_set(F.struct(*series)).alias("own"))
+    # The checkpoint keeps each point in its block if a task runs again.
+    points = points.repartitionByRange("collection_date", "pid").withColumn("block", F.spark_partition_id()).checkpoint()
+    counts = points.select("block", F.inline("own")).groupBy("block", *series).agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy(*series).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        zero_filled_grid(counts, ["block"], series, "n")
+        .where(F.col("cancer_type") != F.lit(cb.CONTROL))
+        .select("block", *series, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    )
+    in_block = Window.partitionBy("block", *series).orderBy("collection_date", "pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    here = F.array_contains("own", F.struct(*series)).cast("bigint")
+    return points.repartition("block").join(starts, "block").select(
+        *series, "collection_date", "pid", (F.col("before") + F.sum(here).over(in_block)).alias("samples")
     )
 
 

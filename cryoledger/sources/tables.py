@@ -15,6 +15,7 @@ RAW_TABLES = (
     "extract_p",
     "extract_d",
     "extract_v",
+    "extract_v_blood",
     "extract_s",
     "rosters",
     "lookup_requests",

@@ -61,7 +61,7 @@ def case(spark):
         "identity": identity,
         "enrolment": enrolment,
         "draws": curate.build_draws(draw_feeds),
-        "aliquots": curate.build_aliquots(aliquot_rows, identity),
+        "aliquots": aliquot_rows,
         "names": spark.createDataFrame(
             [(1, D(2020, 1, 1), "Names", v) for v in ["Ann Lee", "Bo Van Dam", "Zed"]],
             "request_id long, requested_at timestamp_ntz, kind string, value string",
@@ -94,6 +94,17 @@ def test_aliquot_detail_and_summary(case):
     assert [(r.pid, r.aliquot_count) for r in available.collect()] == [(1, 2)]
 
 
+def test_summary_counts_each_identity_row_of_a_much_used_patient(spark):
+    """Made-up rows: pid 9 has 500 aliquots of one specimen, two equal identity rows and two requests."""
+    requests = spark.createDataFrame([(1, "PID", "9"), (2, "MRN", "77"), (3, "PID", "8")], "request_id long, kind string, value string")
+    identity = spark.createDataFrame([(9, "77", "Di", "Fox")] * 2, "pid long, mrn string, first_name string, last_name string")
+    aliquots = spark.range(500).selectExpr(
+        "9L pid", "'S' specimen_id", "timestamp_ntz'2020-01-04' collection_date", "'Plasma' processing_type", "string(null) status"
+    )
+    rows = lookup.aliquot_summary(requests, identity, aliquots).collect()
+    assert sorted((r.request_id, r.pid, r.aliquot_count) for r in rows) == [(1, 9, 1000), (2, 9, 1000)]
+
+
 def test_schedule_prep(case):
     rows = {r.line_no: r for r in lookup.schedule_prep(case["roster"], case["enrolment"], case["draws"]).collect()}
     ann, bo, zed = rows[0], rows[1], rows[2]
@@ -135,3 +146,14 @@ def test_sample_curves_by_day(case):
     assert first[("Prostate", "Plasma")] == [1, 1, 1, 1]
     assert first[("Prostate", "PBMC")] == [0, 1, 1, 1]
     assert first[("Renal", "Urine")] == [0, 0, 1, 1]
+
+
+def test_sample_curves_by_visit(case):
+    got = {}
+    for r in reports.sample_curves_visit(case["draws"], case["enrolment"]).orderBy("collection_date", "pid").collect():
+        got.setdefault((r.cancer_type, r.proc_type), []).append((r.collection_date.day, r.pid, r.samples))
+    assert got == {
+        ("Prostate", "Plasma"): [(4, 1, 1), (5, 1, 1), (10, 1, 2), (10, 2, 2), (20, 4, 2)],
+        ("Prostate", "PBMC"): [(4, 1, 0), (5, 1, 1), (10, 1, 1), (10, 2, 1), (20, 4, 1)],
+        ("Renal", "Urine"): [(4, 1, 0), (5, 1, 0), (10, 1, 0), (10, 2, 1), (20, 4, 1)],
+    }
