@@ -13,7 +13,7 @@ from cryoledger.llm import queries
 from cryoledger.llm.benchmark_overlap import find_overlap, words_hit
 from cryoledger.llm.exact_copies import exact_copies
 from cryoledger.llm.language_id import fit_languages, identify_language
-from cryoledger.llm.lm_scoring import score_texts
+from cryoledger.llm.lm_scoring import PhraseModel, score_texts
 from cryoledger.llm.near_copies import fingerprint, golay_keys, near_copy_groups
 from cryoledger.llm.page_text import main_text
 from cryoledger.llm.pieces import decode, encode, load_pieces
@@ -157,3 +157,26 @@ def test_toxicity_and_language_on_held_out_rows(spark):
     assert dict(rates)[1] > 0.85 and dict(rates)[0] < 0.02
     languages = queries.language_report(spark, folder).where("held_out").join(queries.read(spark, folder, "documents"), "doc_id")
     assert languages.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.99
+
+
+def test_scores_gain_from_copied_passages_only(spark):
+    rng = np.random.default_rng(3)
+    vocabulary = [f"w{k}" for k in range(400)]
+    passage = " ".join(rng.choice(vocabulary, 300))
+    train = [" ".join(rng.choice(vocabulary, 300)) for _ in range(40)] + [passage]
+    held_out = [passage, " ".join(rng.permutation(passage.split()))]
+    table = spark.createDataFrame(list(enumerate(train + held_out)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in score_texts(table, F.col("doc_id") < len(train)).collect()}
+    copied, shuffled = rows[len(train)], rows[len(train) + 1]
+    assert copied.base_score == pytest.approx(shuffled.base_score)
+    assert copied.score > 0.8 * shuffled.score
+    assert shuffled.score > 1.05 * shuffled.base_score
+
+
+def test_foreseen_phrases_do_not_overlap():
+    model = PhraseModel(np.array([3, 5]), np.array([30, 50]), np.array([0.5, 0.1]))
+    lead, phrase, last = np.array([3, 5, 4, 5, 3]), np.array([30, 50, 1, 51, 30]), np.array([2, 9, 12, 18, 20])
+    covered, bits, costs = model.apply(lead, phrase, last, 40)
+    assert np.flatnonzero(covered).tolist() == [*range(3, 19), *range(21, 37)]
+    assert bits.tolist() == [2, 18, 20]
+    assert costs == pytest.approx(np.log10([0.5, 0.9, 0.5]))
