@@ -43,8 +43,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no ten-word passage of a benchmark item."""
-    return _keep(docs, find_overlap(docs, read(spark, folder, "benchmark"), window=10, slop=0).where(F.size("spans") > 0))
+    """Documents that hold no ten-word passage of a benchmark item, not even slightly reordered or with a word put in."""
+    items = read(spark, folder, "benchmark").select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
+    return _keep(docs, find_overlap(docs, items, window=10).where((F.size("spans") > 0) | (F.size("near_items") > 0)))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

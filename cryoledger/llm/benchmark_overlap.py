@@ -160,7 +160,8 @@ def _search(index: DataFrame, tests: pa.Table, window: int, slop: int) -> DataFr
                 continue
             postings, first, words_in = _postings(batch, vocabulary, window + 2 * slop)
             which, begin = _places(postings, first[-1], windows, order, slop)
-            near = np.unique(np.stack((np.searchsorted(first, begin, "right") - 1, item[which]))[:, ~nameless[which]], axis=1)
+            anchor = begin + order[which, 0]  # with words off their places, a match may seem to begin before its text
+            near = np.unique(np.stack((np.searchsorted(first, anchor, "right") - 1, item[which]))[:, ~nameless[which]], axis=1)
             if slop:
                 which, begin = _places(postings, first[-1], windows, order, 0)
             text = np.searchsorted(first, begin, "right") - 1

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_benchmark_passages
 from cryoledger.llm import queries
 from cryoledger.llm.benchmark_overlap import find_overlap, words_hit
 from cryoledger.llm.exact_copies import exact_copies
@@ -100,6 +101,24 @@ def test_benchmark_passages(spark, docs, texts, block):
     assert find_overlap(docs, items.limit(0)).where(F.size("spans") > 0).count() == 0
 
 
+def test_reordered_passage_at_the_start_of_a_text(spark):
+    item = "one two three four five six seven eight nine ten"
+    moved = "one three two four five six seven eight nine ten and more"
+    common = "ten nine eight seven six five four two one"  # makes "three" the rarest word
+    docs = spark.createDataFrame([(0, moved, "x"), (1, common, "x"), (2, moved, "x")], SCHEMA).coalesce(1)
+    found = find_overlap(docs, spark.createDataFrame([("i", item)], "item_id string, text string"))
+    assert {r.doc_id: (r["items"], r.near_items) for r in found.collect()} == {0: ([], ["i"]), 1: ([], []), 2: ([], ["i"])}
+
+
+def test_corpus_drops_benchmark_items_with_a_word_put_in(spark, scratch):
+    items = [[f"{name}{k}" for k in range(15)] for name in "ab"]
+    rows = [("i", " ".join(items[0])), (None, " ".join(items[1]))]
+    spark.createDataFrame(rows, "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    texts = [" ".join([*item[:7], "new", *item[7:]]) for item in items] + ["a0 a1 a2 and then something else"]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
+    assert [r.doc_id for r in drop_benchmark_passages(spark, docs, scratch).collect()] == [2]
+
+
 def test_pieces_decode_to_the_text_and_repeat_by_key(docs):
     pieces = load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     coded = encode(docs, pieces)
