@@ -3,8 +3,8 @@
 Patterns find e-mail addresses, network addresses, payment cards and telephone numbers. A word beside
 such an item can reveal it even after the item itself is masked, as a rare surname does. How much a
 word reveals is estimated from the corpus: if most places where the word stands are places beside one
-item, it gives away most of the information in that item. Such words are marked as well, and
-``generalised`` replaces everything marked by the name of its kind.
+item, it gives away most of the information in that item. Such words are marked wherever they stand, in
+all documents, and ``generalised`` replaces everything marked by the name of its kind.
 
 Only built-in functions are used.
 """
@@ -27,7 +27,7 @@ _PATTERNS = (
     r"\+[0-9][\x20().0-9-]+[0-9]",
 )
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-_WORD = r"\p{L}{4,}+"
+_WORD = r"\p{L}++"
 
 
 def _valid(kind: Column, value: Column) -> Column:
@@ -40,7 +40,7 @@ def _valid(kind: Column, value: Column) -> Column:
     )
 
 
-def _matches(text: Column, pattern: str, reach: int) -> Column:
+def _matches(text: Column, pattern: str | Column, reach: int) -> Column:
     """Each match with the length of the text since the match before, and what stands beside it."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.transform(
@@ -57,20 +57,22 @@ def _matches(text: Column, pattern: str, reach: int) -> Column:
     )
 
 
-def _words_beside(text: Column, start: Column) -> Column:
-    """Words of a short text as ``(term, start, end)``; ``start`` is where the text begins."""
-    found = F.regexp_extract_all(text, F.lit(_WORD), F.lit(0))
-    gaps = F.transform(F.split(text, _WORD, -1), lambda g: F.length(g))
-    upto = lambda values, n: F.aggregate(F.slice(values, F.lit(1), n), F.lit(0), lambda a, b: a + b)
-    sizes = F.transform(found, lambda w: F.length(w))
-    return F.transform(
-        found,
-        lambda w, i: F.struct(
-            F.lower(w).alias("term"),
-            (start + upto(gaps, i + 1) + upto(sizes, i)).cast("long").alias("start"),
-            (start + upto(gaps, i + 1) + upto(sizes, i + 1)).cast("long").alias("end"),
-        ),
-    )
+def _placed(found: DataFrame) -> DataFrame:
+    """Rows of ``(row_id, kind, found)`` as one row for each match, with its ``start`` and ``end`` in the text."""
+    found = found.select("row_id", "kind", F.posexplode("found").alias("n", "m")).select("row_id", "kind", "n", "m.*")
+    upto = Window.partitionBy("row_id", "kind").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.col("gap") + F.length("value")).over(upto)
+    return found.withColumn("end", end).withColumn("start", F.col("end") - F.length("value"))
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_WORD), F.lit(0))
+
+
+def _words_beside(before: Column, after: Column, reach: int) -> Column:
+    """The words within ``reach`` of an item, without those that go on beyond it; both texts have one character more."""
+    whole = lambda text, cut: F.when(F.length(text) > reach, F.regexp_replace(text, cut, "")).otherwise(text)
+    return F.concat(_words(whole(before, rf"^{_WORD}")), _words(whole(after, rf"(?<!\p{{L}}){_WORD}\z")))
 
 
 def _revealing(beside: DataFrame, docs: DataFrame, threshold: float, support: int) -> DataFrame:
@@ -78,7 +80,7 @@ def _revealing(beside: DataFrame, docs: DataFrame, threshold: float, support: in
     pairs = beside.groupBy("value", "term").agg(
         F.count("*").alias("together"), F.count_distinct("context").alias("contexts")
     ).where(F.col("contexts") >= support)
-    everywhere = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0))).alias("term")).groupBy("term").count()
+    everywhere = docs.select(F.explode(_words(F.col("text"))).alias("word")).groupBy(F.lower("word").alias("term")).count()
     items = beside.select("value", "context").distinct()
     share = items.groupBy("value").agg((F.count("*") / F.lit(max(items.count(), 2))).alias("share"))
     given_term = F.least(F.lit(1.0), F.col("together") / F.col("count"))
@@ -90,32 +92,35 @@ def _revealing(beside: DataFrame, docs: DataFrame, threshold: float, support: in
     )
 
 
+def _occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``(row_id, kind, start, end)`` for every place in ``docs`` where one of the terms stands."""
+    words = docs.select("row_id", F.explode(F.array_distinct(_words(F.col("text")))).alias("word"))
+    held = words.withColumn("term", F.lower("word")).join(terms, "term", "left_semi").groupBy("row_id").agg(F.collect_list("word").alias("words"))
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("words", "|"), F.lit(r")(?!\p{L})"))
+    texts = docs.select("row_id", "text").join(stored(held, "revealing-words"), "row_id")
+    found = texts.select("row_id", F.lit(KINDS.index("term")).alias("kind"), _matches(F.col("text"), pattern, 0).alias("found"))
+    return _placed(found).select("row_id", "kind", "start", "end")
+
+
 def find_personal_data(docs: DataFrame, threshold: float = 0.95, support: int = 2, reach: int = 60) -> DataFrame:
     """``(doc_id, spans)`` for every row of ``docs``; a null text has no spans.
 
     ``spans`` holds ``(start, kind, end)`` in code points, end exclusive, ordered by start and kind;
-    ``kind`` is a position in ``KINDS``. Words up to ``reach`` characters from an item are looked at, and
-    marked as terms if at least ``support`` different contexts show them beside the same item.
+    ``kind`` is a position in ``KINDS``. Words up to ``reach`` characters from an item are looked at. Those
+    that reveal it, and that at least ``support`` different contexts show beside it, are marked as terms
+    in all documents.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    by_kind = [F.struct(F.lit(k).alias("kind"), _matches(F.col("text"), p, reach).alias("found")) for k, p in enumerate(_PATTERNS)]
-    rows = stored(
-        docs.select("doc_id", F.filter(F.array(*by_kind), lambda k: k["found"].isNotNull()).alias("kinds")).withColumn(
-            "row_id", F.monotonically_increasing_id()
-        ),
-        "personal-data",
-    )
-    found = rows.select("row_id", F.inline("kinds")).select("row_id", "kind", F.posexplode("found").alias("n", "m"))
-    found = found.select("row_id", "kind", "n", "m.*")
-    upto = Window.partitionBy("row_id", "kind").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
-    end = F.sum(F.col("gap") + F.length("value")).over(upto)
-    base = found.withColumn("end", end).withColumn("start", F.col("end") - F.length("value")).where(_valid(F.col("kind"), F.col("value")))
+    by_kind = [F.struct(F.lit(k).alias("kind"), _matches(F.col("text"), p, reach + 1).alias("found")) for k, p in enumerate(_PATTERNS)]
+    kinds = F.filter(F.array(*by_kind), lambda k: k["found"].isNotNull()).alias("kinds")
+    rows = stored(docs.select("doc_id", "text", kinds).withColumn("row_id", F.monotonically_increasing_id()), "personal-data")
+    base = _placed(rows.select("row_id", F.inline("kinds"))).where(_valid(F.col("kind"), F.col("value")))
     base = stored(base.select("row_id", "kind", "start", "end", F.lower("value").alias("value"), "before", "after"), "personal-items")
 
-    words = F.concat(_words_beside(F.col("before"), F.col("start") - F.length("before")), _words_beside(F.col("after"), F.col("end")))
-    beside = base.select("row_id", "value", F.xxhash64("before", "after").alias("context"), F.inline(words))
-    terms = beside.join(_revealing(beside, docs, threshold, support), ["value", "term"], "left_semi")
-    terms = terms.select("row_id", F.lit(len(KINDS) - 1).alias("kind"), "start", "end").distinct()
+    words = F.explode(_words_beside(F.col("before"), F.col("after"), reach)).alias("word")
+    beside = base.select("value", F.xxhash64("before", "after").alias("context"), words).withColumn("term", F.lower("word"))
+    revealing = stored(_revealing(beside, rows, threshold, support).select("term").distinct(), "revealing-terms")
+    terms = _occurrences(rows, revealing)
     span = F.struct("start", "kind", "end")
     spans = base.select("row_id", "kind", "start", "end").union(terms).groupBy("row_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
     empty = F.array().cast("array<struct<start:bigint,kind:int,end:bigint>>")

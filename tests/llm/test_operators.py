@@ -144,7 +144,19 @@ def test_words_that_reveal_personal_data(spark):
     rows = [(i, f"{w} Quillfeather {v} at q@q.org today", "x") for i, (w, v) in enumerate([("Call", "works"), ("Mail", "lives"), ("Meet", "stays")])]
     rows += [(10 + i, f"some {w} today about k{i}@q.org", "x") for i, w in enumerate(["news", "work", "talk", "play"] * 5)]
     found = find_personal_data(spark.createDataFrame(rows, SCHEMA)).where("doc_id = 0").select(as_text(F.col("spans"))).first()[0]
-    assert found == "term:5:17,email:27:34"
+    assert found == "term:5:17,term:24:26,email:27:34"  # here "at" stands beside this address only, so it reveals it, too
+
+
+def test_revealing_words_are_marked_in_all_texts(spark):
+    far = "and so on " * 20
+    around = [("Call", "works"), ("Mail", "lives"), ("Meet", "stays")] * 9
+    rows = [(i, f"{w} Kim {v} at k@q.org today" + f" {far}kim" * (i == 0), "x") for i, (w, v) in enumerate(around)]
+    rows += [(50, "🙂 ask KIM, not Kimberley", "x")]
+    rows += [(100 + i, f"some {w} today about k{i}@q.org at call mail meet works lives stays", "x") for i, w in enumerate(["news", "work"] * 40)]
+    found = find_personal_data(spark.createDataFrame(rows, SCHEMA))
+    spans = {r.doc_id: r.spans for r in found.select("doc_id", as_text(F.col("spans")).alias("spans")).collect()}
+    assert spans[0] == "term:5:8,email:18:25,term:232:235"
+    assert spans[50] == "term:6:9"
 
 
 def test_main_text(spark):
