@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cryoledger.llm.tables import stored
-from cryoledger.llm.text_arrays import blocks, flat, hashes, lower_ascii, words
+from cryoledger.llm.text_arrays import blocks, flat, hashes, lower_ascii, slices, words
 
 # Words are runs of digits, letters and all characters beyond ASCII.
 SEPARATORS = np.ones(256, bool)
@@ -130,6 +130,16 @@ def _places(postings: np.ndarray, total: int, windows: np.ndarray, order: np.nda
     return window, begin
 
 
+def _exact(postings: np.ndarray, total: int, terms: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """Which of the windows beginning at ``begin`` have every one of their ``terms`` in its very place."""
+    same = np.ones(len(begin), bool)
+    for k in range(terms.shape[1]):
+        wanted = terms[:, k].astype(np.int64) * total + begin + k
+        found = np.minimum(np.searchsorted(postings, wanted), max(0, len(postings) - 1))
+        same &= (terms[:, k] < 0) | (postings[found] == wanted if len(postings) else False)
+    return same
+
+
 def _search(index: DataFrame, tests: pa.Table, window: int, slop: int) -> DataFrame:
     """Hits of one block of test windows in every document."""
     sizes = np.array([len(t) for t in tests.column("terms")], np.int64)
@@ -155,15 +165,13 @@ def _search(index: DataFrame, tests: pa.Table, window: int, slop: int) -> DataFr
     order = np.argsort(held[windows], axis=1, kind="stable").astype(np.int32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in slices(batches, lambda b: b.column("n_words").to_numpy(), 1 << 18):
             postings, first, words_in = _postings(batch, vocabulary, window + 2 * slop)
             which, begin = _places(postings, first[-1], windows, order, slop)
             anchor = begin + order[which, 0]  # with words off their places, a match may seem to begin before its text
             near = np.unique(np.stack((np.searchsorted(first, anchor, "right") - 1, item[which]))[:, ~nameless[which]], axis=1)
-            if slop:
-                which, begin = _places(postings, first[-1], windows, order, 0)
+            same = _exact(postings, first[-1], windows[which], begin)
+            which, begin = which[same], begin[same]
             text = np.searchsorted(first, begin, "right") - 1
             edge = np.zeros(first[-1] + 1, np.int64)
             np.add.at(edge, begin, 1)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +17,12 @@ _VALUES = np.random.default_rng(20_240_229).integers(0, 1 << 64, 256, dtype=np.u
 SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
 
 
-def blocks(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The batches cut into slices of about ``limit`` bytes of text, or one longer row each."""
+def slices(batches: Iterator[pa.RecordBatch], sizes: Callable[[pa.RecordBatch], np.ndarray], limit: int) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that the ``sizes`` of a slice's rows add up to ``limit`` at most, or one larger row each."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        _, bounds = flat(batch.column(column))
+        bounds = np.concatenate(([0], np.cumsum(sizes(batch))))
         start = 0
         while start < batch.num_rows:
             end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + limit, "right")) - 1)
@@ -30,6 +30,11 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 << 20)
             start = end
 
 
+def blocks(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches cut into slices of about ``limit`` bytes of text, or one longer row each."""
+    return slices(batches, lambda batch: np.diff(flat(batch.column(column))[1]), limit)
+
+
 def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts of a column as one byte array, with the bounds of each text; nulls are empty."""
     column = column.cast(pa.large_binary())
