@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from cryoledger.llm.benchmark_overlap import find_overlap, words_hit
 from cryoledger.llm.exact_copies import exact_copies
+from cryoledger.llm.hard_negatives import hard_negatives
 from cryoledger.llm.language_id import fit_languages, identify_language
+from cryoledger.llm.license_scan import scan_licenses
 from cryoledger.llm.lm_scoring import score_texts
 from cryoledger.llm.near_copies import near_copy_groups
 from cryoledger.llm.page_text import main_text
 from cryoledger.llm.pieces import decode, encode, load_pieces
 from cryoledger.llm.privacy import KINDS, as_text, find_personal_data
+from cryoledger.llm.ranked_search import rank_documents
 from cryoledger.llm.repeated_passages import remove_repeated
 from cryoledger.llm.tables import in_fold, read, stored
 from cryoledger.llm.toxicity import fit_toxicity, score_toxicity
@@ -111,3 +114,40 @@ def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 200 bytes or more that occur elsewhere."""
     found = remove_repeated(read(spark, folder, "documents"), length=200)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def hard_negative_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of another label that look almost as close to an anchor as its true matches.
+
+    One label in seven is moved on by one, so that rows with wrong labels are among the candidates.
+    """
+    rows = read(spark, folder, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(rows.withColumn("label", label), anchors=F.col("vec_id") % 100 == 0)
+
+
+def ranked_search_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that fit each benchmark item best."""
+    return rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"), most=20)
+
+
+# Phrases that are listed wherever they stand, with the label that each stands for.
+LICENSE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+
+
+def license_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licences each document names, and where the best-known phrases stand."""
+    found = scan_licenses(read(spark, folder, "documents"), phrases=LICENSE_PHRASES)
+    start, label = F.transform("phrases", lambda p: p["start"]), F.transform("phrases", lambda p: p["label"])
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(start).alias("first_word"),
+        F.array_max(start).alias("last_word"),
+        joined(label).alias("base_labels"),
+        joined(F.concat(label, F.transform("found", lambda f: f["label"]))).alias("labels"),
+        F.col("certainty").alias("score"),
+        "found",
+    )
