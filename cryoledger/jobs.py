@@ -2,8 +2,8 @@
 
 ``source_dir`` holds the raw feed tables (``<source_dir>/<table>.parquet``). Jobs that store
 tables write them under ``root``, by default one folder for each ``source_dir`` in the shared
-checkpoint folder (see ``curated_root``), where a later run replaces them. The reference time of look-back reports is ``DEFAULT_AS_OF`` unless
-given.
+checkpoint folder (see ``curated_root``), where a later run replaces them, also in another session.
+The reference time of look-back reports is ``DEFAULT_AS_OF`` unless given.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cryoledger.plans import curate, inventory, lookup, merge, quality, reports, reviews
-from cryoledger.session import shared_dir
+from cryoledger.session import lasting_dir
 from cryoledger.sources.sinks import write_table
 from cryoledger.sources.tables import RAW_TABLES, read_raw
 
@@ -51,12 +51,12 @@ def _requests(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def curated_root(spark: SparkSession, source_dir: str) -> str:
     """Where the curated tables of one source folder lie unless a job is given another root."""
-    return f"{shared_dir(spark)}/curated-{sha256(source_dir.rstrip('/').encode()).hexdigest()[:16]}"
+    return f"{lasting_dir(spark)}/curated-{sha256(source_dir.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def _replace(spark: SparkSession, source_dir: str, root: str | None, table: str, rows: DataFrame) -> DataFrame:
     """Write ``rows`` as the table's new version and return the stored table."""
-    return spark.read.parquet(write_table(rows, root or curated_root(spark, source_dir), table))
+    return spark.read.parquet(write_table(rows, root or curated_root(spark, source_dir), table, curate.LOOKUP_COLUMNS.get(table, ())))
 
 
 def build_identity(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -119,6 +119,12 @@ def refresh_all(spark: SparkSession, source_dir: str, root: str | None = None) -
     return curate.refresh(spark, raw, root or curated_root(spark, source_dir))
 
 
+def refresh_changes(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the eight curated tables as one snapshot and report what changed since the one before."""
+    raw = {name: _raw(spark, source_dir, name) for name in RAW_TABLES}
+    return curate.refresh_with_changes(spark, raw, root or curated_root(spark, source_dir))
+
+
 def identity_upsert(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Merge the identity exports into the stored keyed identity table and return it."""
     return merge.upsert_identity(spark, root or curated_root(spark, source_dir), _raw(spark, source_dir, "id_feeds"))

@@ -1,7 +1,7 @@
 """Curation of raw feeds into typed tables: identity, enrolment, aliquots, draws, extracts.
 
 Each builder is a function from raw DataFrames to a curated DataFrame; ``refresh`` writes
-them all as versioned tables, identity first because enrolment and aliquots join it.
+them all and publishes them as one snapshot, identity first because enrolment and aliquots join it.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from cryoledger.functions import decode, parse_collection_date
 from cryoledger.operators import cast_by_dictionary, resolve_dictionary, union_by_name
 from cryoledger.operators.cast import latest_entries
 from cryoledger.functions.types import spark_type_name
-from cryoledger.sources.sinks import write_table
+from cryoledger.sources.sinks import Folders, publish, read_table, snapshots, stage_table, table_folders
 
 IDENTITY_COLUMNS = ("pid", "mrn", "first_name", "last_name", "db")
 ENROLMENT_COLUMNS = (
@@ -166,33 +166,80 @@ def build_extract(extract: DataFrame, entries: DataFrame, name: str) -> DataFram
     return cast_by_dictionary(extract, resolve_dictionary(entries, name))
 
 
-def refresh(spark: SparkSession, raw: Mapping[str, DataFrame], root: str) -> DataFrame:
-    """Rebuild every curated table under ``root`` and report the rows each job returned.
+# Columns by which staff look patients up in the stored tables.
+LOOKUP_COLUMNS = {"identity": ("pid", "mrn"), "aliquots": ("pid", "mrn"), "draws": ("pid",)}
+CURATED_TABLES = ("identity", "enrolment", "aliquots", "draws", *(f"extract_{name}" for name in EXTRACTS))
+
+
+def stage_curated(spark: SparkSession, raw: Mapping[str, DataFrame], root: str) -> dict[str, Folders]:
+    """Write every curated table to new folders under ``root``, without publishing them.
 
-    Identity is written first and read back, so enrolment and aliquots join the stored table as
-    the lookups will. Each table is a new committed version, so a rerun after a stop simply
-    writes every table again and readers never see a partial one.
+    Identity is written first and read back, so enrolment and aliquots join what is stored.
     """
-    counts = []
+    staged = {}
 
-    def store(name: str, df: DataFrame) -> None:
-        path = write_table(df, root, name)
-        counts.append((name, spark.read.parquet(path).count()))
+    def stage(name: str, df: DataFrame) -> None:
+        staged[name] = stage_table(df, root, name, LOOKUP_COLUMNS.get(name, ()))
 
-    store("identity", build_identity(raw["id_feeds"]))
-    identity = spark.read.parquet(_latest(spark, root, "identity"))
-    store("enrolment", build_enrolment(raw["tracker_rows"], identity).orderBy(F.col("initial_visit").asc_nulls_last()))
-    store("aliquots", build_aliquots(raw["aliquot_rows"], identity))
-    store("draws", build_draws(raw["draw_feeds"]))
+    stage("identity", build_identity(raw["id_feeds"]))
+    identity = spark.read.parquet(f"{root.rstrip('/')}/{staged['identity']['']}")
+    stage("enrolment", build_enrolment(raw["tracker_rows"], identity).orderBy(F.col("initial_visit").asc_nulls_last()))
+    stage("aliquots", build_aliquots(raw["aliquot_rows"], identity))
+    stage("draws", build_draws(raw["draw_feeds"]))
     for name in EXTRACTS:
-        store(f"extract_{name}", build_extract(raw[f"extract_{name}"], raw["dictionary_entries"], name))
+        stage(f"extract_{name}", build_extract(raw[f"extract_{name}"], raw["dictionary_entries"], name))
+    return staged
+
+
+def refresh_tables(spark: SparkSession, raw: Mapping[str, DataFrame], root: str) -> int:
+    """Rebuild every curated table and publish them all in one step; returns the snapshot's number.
+
+    A refresh that stops part-way leaves the old tables in use, and running it again does all of it.
+    """
+    return publish(spark, root, stage_curated(spark, raw, root))
+
+
+def refresh(spark: SparkSession, raw: Mapping[str, DataFrame], root: str) -> DataFrame:
+    """Rebuild every curated table under ``root`` as one snapshot and report its row counts."""
+    snapshot = refresh_tables(spark, raw, root)
+    counts = [(name, read_table(spark, root, name, snapshot).count()) for name in CURATED_TABLES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def _latest(spark: SparkSession, root: str, table: str) -> str:
-    from cryoledger.sources.sinks import current_version
+def filled_counts(spark: SparkSession, root: str, snapshot: int, tables: Sequence[str] = CURATED_TABLES) -> DataFrame:
+    """``(table_name, column_name, row_count, filled_count)`` for each column; one pass over each table."""
+    out = []
+    for name in tables:
+        df = read_table(spark, root, name, snapshot)
+        rows, *filled = df.agg(F.count(F.lit(1)), *[F.count(F.col(c)) for c in df.columns]).first()
+        out += [(name, column, rows, n) for column, n in zip(df.columns, filled, strict=True)]
+    return spark.createDataFrame(out, "table_name string, column_name string, row_count bigint, filled_count bigint")
+
+
+def table_changes(before: DataFrame | None, after: DataFrame) -> tuple[int, int, int, int]:
+    """Rows before and after, and the rows added and removed between them.
+
+    Rows are compared on all columns, nulls being equal, and by number: a row found twice before and
+    five times after counts as three added.
+    """
+    one = lambda df, old, new: df.select("*", F.lit(old).alias("_old"), F.lit(new).alias("_new"))
+    both = one(after, 0, 1) if before is None else one(before, 1, 0).unionByName(one(after, 0, 1))
+    counts = both.groupBy(*after.columns).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
+    more = lambda a, b: F.sum(F.greatest(F.col(a) - F.col(b), F.lit(0)))
+    totals = counts.agg(F.sum("_old"), F.sum("_new"), more("_new", "_old"), more("_old", "_new")).first()
+    return tuple(n or 0 for n in totals)
+
 
-    path = current_version(spark, root, table)
-    if path is None:
-        raise FileNotFoundError(table)
-    return path
+def refresh_with_changes(spark: SparkSession, raw: Mapping[str, DataFrame], root: str) -> DataFrame:
+    """Rebuild every curated table as one snapshot and report what changed since the one before it.
+
+    ``(table_name, rows_before, rows_after, rows_added, rows_removed)``; a table that was not stored
+    before counts as empty.
+    """
+    old = max(snapshots(spark, root), default=0)
+    new = refresh_tables(spark, raw, root)
+    changes = []
+    for name in CURATED_TABLES:
+        before = read_table(spark, root, name, old) if old and table_folders(spark, root, name, old) else None
+        changes.append((name, *table_changes(before, read_table(spark, root, name, new))))
+    return spark.createDataFrame(changes, "table_name string, rows_before bigint, rows_after bigint, rows_added bigint, rows_removed bigint")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cryoledger.plans.curate import decode_feed
-from cryoledger.sources.sinks import has_table, read_table, write_table
+from cryoledger.sources.sinks import TableChanged, read_table, snapshots, table_folders, write_table
 
 IDENTITY_KEYED_COLUMNS = ("pid", "db", "mrn", "first_name", "last_name", "exported_at")
 
@@ -43,7 +43,14 @@ def merge_identity(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 def upsert_identity(spark: SparkSession, root: str, batch: DataFrame, table: str = "identity_keyed") -> DataFrame:
-    """Merge ``batch`` into the stored keyed identity table under ``root`` and return it."""
-    current = read_table(spark, root, table) if has_table(spark, root, table) else None
-    path = write_table(merge_identity(current, batch), root, table)
-    return spark.read.parquet(path)
+    """Merge ``batch`` into the stored keyed identity table under ``root`` and return it.
+
+    If another merge replaces the table meanwhile, this one starts again from the new table.
+    """
+    while True:
+        at = max(snapshots(spark, root), default=0)
+        current = read_table(spark, root, table, at) if table_folders(spark, root, table, at) else None
+        try:
+            return spark.read.parquet(write_table(merge_identity(current, batch), root, table, read_at=at))
+        except TableChanged:
+            continue

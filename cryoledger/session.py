@@ -63,6 +63,16 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def lasting_dir(spark: SparkSession) -> str:
+    """The shared folder itself, for tables that later sessions read and replace.
+
+    Spark keeps the checkpoints of each application in a subfolder of its own, which ``shared_dir``
+    returns; what is stored there is lost to the next application.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return configured.rstrip("/") if configured else shared_dir(spark).rsplit("/", 1)[0]
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
