@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cryoledger.plans import curate, inventory, lookup, merge, quality, reports, reviews
 from cryoledger.session import lasting_dir
+from cryoledger.sources.deliveries import read_delivery
 from cryoledger.sources.sinks import write_table
 from cryoledger.sources.tables import RAW_TABLES, read_raw
 
@@ -125,6 +126,12 @@ def refresh_changes(spark: SparkSession, source_dir: str, root: str | None = Non
     return curate.refresh_with_changes(spark, raw, root or curated_root(spark, source_dir))
 
 
+def refresh_from_files(spark: SparkSession, delivery: str, root: str | None = None) -> DataFrame:
+    """Rebuild the eight curated tables from the files in ``delivery`` and report how well each column is filled."""
+    root = root or curated_root(spark, delivery)
+    return curate.filled_counts(spark, root, curate.refresh_tables(spark, read_delivery(spark, delivery), root))
+
+
 def identity_upsert(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Merge the identity exports into the stored keyed identity table and return it."""
     return merge.upsert_identity(spark, root or curated_root(spark, source_dir), _raw(spark, source_dir, "id_feeds"))

@@ -4,8 +4,8 @@ Used to group study ids that share a medical record number, directly or through
 Each round sends every id's current label to its keys (minimum per key), back to the ids
 (minimum per id), then jumps each label to its own label (pointer jumping), so chains collapse
 in a logarithmic number of rounds. Every step is a join plus a min-aggregation with map-side
-combining, so a key shared by a large share of ids is reduced inside each task. Labels are
-checkpointed each round to cut the lineage.
+combining, and the way back deals a key's ids to several tasks, so a key shared by a large share of
+ids holds none of them up. Labels are checkpointed each round to cut the lineage.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cryoledger.operators.skew import spread_join
+
 
 def connected_components(nodes: DataFrame, links: DataFrame, node: str, key: str) -> DataFrame:
     """``(node, component)`` where ``component`` is the smallest node id linked to it.
@@ -26,7 +28,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str, key: str
     labels = labels.select(node, F.col(node).alias("component")).checkpoint(eager=True)
     while True:
         by_key = links.join(labels, node).groupBy(key).agg(F.min("component").alias("via_key"))
-        by_node = links.join(by_key, key).groupBy(node).agg(F.min("via_key").alias("via_node"))
+        by_node = spread_join(links, by_key, key, [node]).groupBy(node).agg(F.min("via_key").alias("via_node"))
         spread = labels.join(by_node, node, "left").select(
             node, F.least("component", F.coalesce("via_node", "component")).alias("component")
         )

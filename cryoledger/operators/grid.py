@@ -10,29 +10,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def zero_filled_grid(counts: DataFrame, row_keys: Sequence[str], series_keys: Sequence[str], value: str) -> DataFrame:
     """Give every series a row at every row key, with ``value`` 0 where it has none.
 
-    ``counts`` holds observed ``(row_keys, series_keys, value)`` cells. Row keys are those
-    present in ``counts``; so are series. Each row key's cells are folded into one row, which then
-    unfolds into one row per series; the list of series is a single row beside it.
+    ``counts`` holds observed ``(row_keys, series_keys, value)`` cells; cells found twice are added up.
+    Row keys are those present in ``counts``; so are series. Each pair of both gets a cell of 0, to
+    which the observed ones are added.
     """
     counts = counts.checkpoint(eager=True)
     kind = counts.schema[value].dataType
-    series = counts.select(F.struct(*series_keys).alias("s")).distinct().agg(F.collect_list("s").alias("_series"))
-    cell = F.struct(F.struct(*series_keys).alias("key"), F.col(value).alias("value"))
-    folded = counts.groupBy(*row_keys).agg(F.collect_list(cell).alias("_cells"))
-
-    def total(key: Column) -> Column:
-        own = F.filter("_cells", lambda c: c["key"].eqNullSafe(key))
-        return F.aggregate(own, F.lit(0).cast(kind), lambda a, c: (a + F.coalesce(c["value"], F.lit(0))).cast(kind))
-
-    unfolded = F.transform("_series", lambda s: F.struct(*[s[k].alias(k) for k in series_keys], total(s).alias(value)))
-    return folded.join(F.broadcast(series)).select(*row_keys, F.inline(unfolded))
+    empty = counts.select(*row_keys).distinct().crossJoin(counts.select(*series_keys).distinct()).withColumn(value, F.lit(0).cast(kind))
+    cells = empty.unionByName(counts.select(*row_keys, *series_keys, value)).groupBy(*row_keys, *series_keys)
+    return cells.agg(F.sum(value).cast(kind).alias(value))
 
 
 def running_total(

@@ -20,10 +20,13 @@ from cryoledger.functions import (
     last_name_of,
     lookback_start,
 )
-from cryoledger.plans.curate import ALIQUOT_COLUMNS, build_aliquots
+from cryoledger.operators import spread_join
+from cryoledger.plans.curate import ALIQUOT_COLUMNS
 
 PERSON_KEYS = ("pid", "mrn", "first_name", "last_name")
 SPECIMEN_KEYS = ("pid", "specimen_id", "collection_date", "processing_type")
+# An aliquot's place in the freezer; rows with the same place are copies of one aliquot.
+SLOT = ("box", "position")
 SUMMARY_KEYS = PERSON_KEYS + SPECIMEN_KEYS[1:]
 
 # ---------------------------------------------------------------------------- names
@@ -119,14 +122,25 @@ def requested_pids(requests: DataFrame, identity: DataFrame) -> DataFrame:
 def aliquot_detail(requests: DataFrame, identity: DataFrame, aliquot_rows: DataFrame) -> DataFrame:
     """Curated aliquot rows per request, ordered by request, pid and collection date (nulls last).
 
-    Rows of patients that nobody asks for are left out before identity joins. Request pids are
-    distinct, so only repeated aliquot rows repeat.
+    The requested patients get their names first, so the large table is joined once. Request pids are
+    distinct, so only repeated aliquot rows and identity rows repeat.
     """
-    pids = requested_pids(requests, identity)
-    wanted = build_aliquots(aliquot_rows.join(pids, "pid", "left_semi"), identity)
-    return wanted.join(pids, "pid").select("request_id", *ALIQUOT_COLUMNS).orderBy(
-        "request_id", "pid", F.col("collection_date").asc_nulls_last()
-    )
+    names = identity.where(F.col("pid").isNotNull()).select(*PERSON_KEYS)
+    people = requested_pids(requests, identity).join(names, "pid", "left")
+    found = spread_join(aliquot_rows, people, "pid", SLOT)
+    return found.select("request_id", *ALIQUOT_COLUMNS).orderBy("request_id", "pid", F.col("collection_date").asc_nulls_last())
+
+
+def _counted(aliquot_rows: DataFrame, available_only: bool) -> DataFrame:
+    """Aliquots per distinct ``SPECIMEN_KEYS``, none null; each task adds up its own rows first."""
+    if available_only:
+        aliquot_rows = aliquot_rows.where(is_available(F.col("status")))
+    return aliquot_rows.dropna(subset=list(SPECIMEN_KEYS)).groupBy(*SPECIMEN_KEYS).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _people(identity: DataFrame) -> DataFrame:
+    """Distinct identity rows without a null key, and how often each is found."""
+    return identity.dropna(subset=list(PERSON_KEYS)).groupBy(*PERSON_KEYS).agg(F.count(F.lit(1)).alias("times"))
 
 
 def summarise_aliquots(aliquot_rows: DataFrame, identity: DataFrame, available_only: bool = False) -> DataFrame:
@@ -137,11 +151,7 @@ def summarise_aliquots(aliquot_rows: DataFrame, identity: DataFrame, available_o
     each identity row of its pid. Both sides are counted before they join, so a pid with very many
     aliquots is reduced where its rows lie.
     """
-    if available_only:
-        aliquot_rows = aliquot_rows.where(is_available(F.col("status")))
-    held = aliquot_rows.dropna(subset=list(SPECIMEN_KEYS)).groupBy(*SPECIMEN_KEYS).agg(F.count(F.lit(1)).alias("n"))
-    people = identity.dropna(subset=list(PERSON_KEYS)).groupBy(*PERSON_KEYS).agg(F.count(F.lit(1)).alias("times"))
-    return held.join(people, "pid").select(*SUMMARY_KEYS, (F.col("n") * F.col("times")).alias("aliquot_count"))
+    return _counted(aliquot_rows, available_only).join(_people(identity), "pid").select(*SUMMARY_KEYS, (F.col("n") * F.col("times")).alias("aliquot_count"))
 
 
 def aliquot_summary(
@@ -149,11 +159,12 @@ def aliquot_summary(
 ) -> DataFrame:
     """Aliquot counts per request, patient, specimen, collection date and processing type.
 
-    Only the requested patients' aliquots are counted, once for all requests.
+    Aliquots are counted per specimen before the requested patients join, so a pid with very many
+    aliquots is reduced where its rows lie, and its specimens are dealt to several tasks.
     """
-    pids = requested_pids(requests, identity)
-    counted = summarise_aliquots(aliquot_rows.join(pids, "pid", "left_semi"), identity, available_only)
-    return counted.join(pids, "pid").select("request_id", *SUMMARY_KEYS, "aliquot_count")
+    people = requested_pids(requests, identity).join(_people(identity), "pid")
+    found = spread_join(_counted(aliquot_rows, available_only), people, "pid", ["specimen_id"])
+    return found.select("request_id", *SUMMARY_KEYS, (F.col("n") * F.col("times")).alias("aliquot_count"))
 
 
 # ---------------------------------------------------------------------------- draws per patient

@@ -14,10 +14,7 @@ from pyspark.sql import functions as F
 from cryoledger import codebooks as cb
 from cryoledger.functions import decode, is_available
 from cryoledger.plans.curate import decode_feed
-from cryoledger.plans.lookup import requested_pids, roster_names
-
-# An aliquot's place in the freezer; rows with the same place are copies of one aliquot.
-SLOT = ("box", "position")
+from cryoledger.plans.lookup import SLOT, requested_pids, roster_names
 
 
 def metastasis_by_disease(metastases_rows: DataFrame) -> DataFrame:

@@ -44,11 +44,15 @@ def _children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
 
 
+def committed_children(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the completely written folders within ``folder``, in order."""
+    return [name for name in _children(spark, folder) if _MARKER in _children(spark, f"{folder}/{name}")]
+
+
 def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
     """All completely written folders of a table, oldest first, whether published or not."""
     folder = table_dir.rstrip("/")
-    found = [f"{folder}/{name}" for name in _children(spark, folder) if name.startswith("v=")]
-    return [path for path in found if _MARKER in _children(spark, path)]
+    return [f"{folder}/{name}" for name in committed_children(spark, folder) if name.startswith("v=")]
 
 
 # ---------------------------------------------------------------------------- snapshots

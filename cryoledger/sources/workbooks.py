@@ -1,8 +1,9 @@
 """Spreadsheet workbooks (``.xlsx``/``.xlsm``) read as rows, one sheet per table partition.
 
 PySpark has no Excel reader, so the job lists workbook files with the ``binaryFile`` source
-and parses each file inside an executor task (``mapInArrow``): cell values are read from the
-workbook's XML with the standard library. Parallelism is one workbook at a time per task.
+and parses them inside executor tasks (``mapInArrow``): cell values are read from the workbook's
+XML with the standard library. A first pass lists the sheets and their sizes. A large workbook is
+then read by several tasks, each of which unpacks only its own share of the sheets.
 
 Supported: shared and inline strings, numbers, booleans, formula results, skipped cells, blank
 headers, and dates stored as serial numbers under a date number format. Not supported:
@@ -15,11 +16,13 @@ import datetime as dt
 import io
 import re
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _NS = {
@@ -161,31 +164,47 @@ def _convert(value, spark_type: T.DataType, epoch: dt.datetime = _EXCEL_EPOCH):
             return epoch + dt.timedelta(microseconds=round(value * 86_400_000_000))
         return dt.datetime.fromisoformat(value)
     if isinstance(spark_type, T.DateType):
-        return _convert(value, T.TimestampNTZType()).date()
+        return _convert(value, T.TimestampNTZType(), epoch).date()
     raise TypeError(f"unsupported column type {spark_type}")
 
 
+def _shares(book: zipfile.ZipFile, sheets: Sequence[str] | None, share_bytes: int) -> list[tuple[int, str, str]]:
+    """``(share, sheet name, part path)``: the chosen sheets in order, a new share once one is full."""
+    out, share, size = [], 0, 0
+    for name, part in _sheet_parts(book):
+        if sheets is None or name in sheets:
+            own = book.getinfo(part).file_size
+            if size and size + own > share_bytes:
+                share, size = share + 1, 0
+            size += own
+            out.append((share, name, part))
+    return out
+
+
 def parse_workbook(
     content: bytes,
     schema: T.StructType,
     sheet_column: str,
     blank_header: str,
     sheets: Sequence[str] | None = None,
+    headers: Mapping[str, str] | None = None,
+    share: int = 0,
+    share_bytes: int = 1 << 62,
 ) -> Iterator[dict]:
-    """Rows of the chosen sheets of one workbook, keyed by header name plus ``sheet_column``.
+    """Rows of the chosen sheets of one workbook, keyed by column name plus ``sheet_column``.
 
-    The first non-empty row of a sheet is its header; a blank header cell, or a column past
-    the last header cell, is named ``blank_header``. Rows whose cells are all empty give
-    nothing.
+    The first non-empty row of a sheet is its header; ``headers`` maps its texts to column names where
+    they differ. A blank header cell, or a column past the last header cell, is named
+    ``blank_header``. Rows whose cells are all empty give nothing.
     """
-    wanted = set(sheets) if sheets is not None else None
+    headers = headers or {}
     declared = {f.name: f.dataType for f in schema.fields if f.name != sheet_column}
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         strings = _shared_strings(book)
         date_styles = _date_styles(book)
         epoch = _epoch(book)
-        for name, part in _sheet_parts(book):
-            if wanted is not None and name not in wanted:
+        for own, name, part in _shares(book, sheets, share_bytes):
+            if own != share:
                 continue
             header = None
             with book.open(part) as stream:
@@ -203,9 +222,8 @@ def parse_workbook(
                     if header is None:
                         if cells:
                             width = max(cells) + 1
-                            header = [
-                                str(cells[i]) if i in cells else blank_header for i in range(width)
-                            ]
+                            texts = [str(cells[i]) if i in cells else blank_header for i in range(width)]
+                            header = [headers.get(text, text) for text in texts]
                         continue
                     if not cells:
                         continue
@@ -229,13 +247,16 @@ def read_workbooks(
     sheet_column: str = "sheet",
     blank_header: str = "status",
     pattern: str = "*.xls[xm]",
+    headers: Mapping[str, str] | None = None,
     batch_rows: int = 8192,
+    share_bytes: int = 32 << 20,
 ) -> DataFrame:
     """Rows of every workbook under ``path`` (recursively), typed by ``schema``.
 
-    ``schema`` names the header columns to keep, with their Spark types, plus
-    ``sheet_column`` (string), which receives the sheet name. ``sheets`` limits the read to the
-    listed sheet names; by default every sheet is read. Columns not in ``schema`` are skipped.
+    ``schema`` names the columns to keep, with their Spark types, plus ``sheet_column`` (string), which
+    receives the sheet name. ``headers`` maps header texts to these names where they differ. ``sheets``
+    limits the read to the listed sheet names; by default every sheet is read. Other columns are
+    skipped. One task reads about ``share_bytes`` of unpacked sheets of a workbook, or one larger sheet.
     """
     if sheet_column not in schema.fieldNames():
         raise ValueError(f"schema must include the sheet column {sheet_column!r}")
@@ -243,11 +264,18 @@ def read_workbooks(
     names = schema.fieldNames()
     sheet_list = list(sheets) if sheets is not None else None
 
+    def count_shares(batches):
+        for batch in batches:
+            for file, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist(), strict=True):
+                with zipfile.ZipFile(io.BytesIO(content)) as book:
+                    found = _shares(book, sheet_list, share_bytes)
+                yield pa.RecordBatch.from_pydict({"path": [file], "shares": [found[-1][0] + 1 if found else 0]})
+
     def parse(batches):
         for batch in batches:
-            for content in batch.column("content").to_pylist():
+            for share, content in zip(batch.column("share").to_pylist(), batch.column("content").to_pylist(), strict=True):
                 rows = []
-                for row in parse_workbook(content, schema, sheet_column, blank_header, sheet_list):
+                for row in parse_workbook(content, schema, sheet_column, blank_header, sheet_list, headers, share, share_bytes):
                     rows.append(row)
                     if len(rows) >= batch_rows:
                         yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
@@ -255,11 +283,14 @@ def read_workbooks(
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", pattern)
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select("content")
-    )
-    return files.mapInArrow(parse, schema).select(*names)
+    reader = spark.read.format("binaryFile")
+    found = reader.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").load(path).select("path", "content")
+    shares = found.mapInArrow(count_shares, "path string, shares long").collect()
+    as_glob = lambda file: re.sub(r"([\[\]{}*?\\])", r"\\\1", file)
+    parts = []
+    for share in range(max((r.shares for r in shares), default=0)):
+        files = [as_glob(r.path) for r in shares if r.shares > share]
+        parts.append(spark.read.format("binaryFile").load(files).select(F.lit(share).alias("share"), "content"))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return reduce(DataFrame.union, parts).mapInArrow(parse, schema).select(*names)

@@ -12,22 +12,19 @@ resumes where it left off without losing or repeating rows:
 - ``start_last_draw``: latest draw date per patient.
 - ``start_sample_curves``: the daily cumulative sample curves by cancer and sample type.
 
-Aggregated results are kept current by a ``foreachBatch`` upsert into a versioned table: the
-changed keys of each micro-batch carry their full values, so replaying a batch after a failure
-writes the same table again.
+Aggregated results are kept in change tables (see ``cryoledger.sources.changes``): a micro-batch adds
+only the keys that it changed, with their full values, and ``current_rows`` reads the latest of each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cryoledger.plans.curate import build_draws
 from cryoledger.plans.reports import curves_from_daily
-from cryoledger.sources.sinks import has_table, read_table, write_table
+from cryoledger.sources.changes import add_changes, latest_rows
 
 RAW_DRAW_SCHEMA = (
     "pid bigint, vid string, spid string, collection_date string, proc_type string, "
@@ -47,16 +44,22 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
-def upsert(batch: DataFrame, root: str, table: str, keys: Sequence[str]) -> None:
-    """Replace the rows of ``table`` whose keys occur in ``batch`` by the batch's rows."""
-    keys = list(keys)
-    if has_table(batch.sparkSession, root, table):
-        current = read_table(batch.sparkSession, root, table)
-        kept = current.join(batch.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(batch.select(*current.columns))
-    else:
-        merged = batch
-    write_table(merged, root, table)
+# What identifies a row of each table that the streams keep current.
+TABLE_KEYS = {
+    "daily_sample_counts": ("day", "proc_type"),
+    "last_draw": ("pid",),
+    "daily_samples": ("cancer_type", "proc_type", "day"),
+}
+
+
+def current_rows(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A table that a stream keeps current, as of the last finished micro-batch."""
+    return latest_rows(spark, root, table, TABLE_KEYS[table])
+
+
+def current_sample_curves(spark: SparkSession, root: str) -> DataFrame:
+    """The daily sample curves, summed up from the daily counts."""
+    return curves_from_daily(current_rows(spark, root, "daily_samples"))
 
 
 def start_ingest(raw: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -82,49 +85,36 @@ def start_dedup(raw: DataFrame, table_path: str, checkpoint: str, available_now:
     return _trigger(writer, available_now).start(table_path)
 
 
-def _start_upserting(
-    aggregated: DataFrame, root: str, table: str, keys: Sequence[str], checkpoint: str, available_now: bool
-) -> StreamingQuery:
+def _start_updating(aggregated: DataFrame, root: str, table: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = (
         aggregated.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _: upsert(batch, root, table, keys))
+        .foreachBatch(lambda batch, number: add_changes(batch, number, root, table, TABLE_KEYS[table]))
     )
     return _trigger(writer, available_now).start()
 
 
-def start_daily_counts(
-    raw: DataFrame, root: str, checkpoint: str, available_now: bool = True, table: str = "daily_sample_counts"
-) -> StreamingQuery:
+def start_daily_counts(raw: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep ``(day, proc_type) -> n_specimens, volume_ml`` over distinct specimens current."""
     specimens = build_draws(raw).where(F.col("proc_type").isNotNull()).dropDuplicates(["specimen_id"])
     counts = specimens.groupBy(F.to_date("collection_date").alias("day"), "proc_type").agg(
         F.count(F.lit(1)).alias("n_specimens"), F.sum("volume_drawn").alias("volume_ml")
     )
-    return _start_upserting(counts, root, table, ["day", "proc_type"], checkpoint, available_now)
+    return _start_updating(counts, root, "daily_sample_counts", checkpoint, available_now)
 
 
-def start_last_draw(
-    raw: DataFrame, root: str, checkpoint: str, available_now: bool = True, table: str = "last_draw"
-) -> StreamingQuery:
+def start_last_draw(raw: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep ``pid -> last_draw`` current; an older late row never lowers it."""
     latest = build_draws(raw).groupBy("pid").agg(F.max("collection_date").alias("last_draw"))
-    return _start_upserting(latest, root, table, ["pid"], checkpoint, available_now)
+    return _start_updating(latest, root, "last_draw", checkpoint, available_now)
 
 
 def start_sample_curves(
-    raw: DataFrame,
-    enrolment: DataFrame,
-    root: str,
-    checkpoint: str,
-    available_now: bool = True,
-    counts_table: str = "daily_samples",
-    curve_table: str = "sample_curves_daily",
+    raw: DataFrame, enrolment: DataFrame, root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep the daily sample curves current against a fixed enrolment table.
+    """Keep the daily sample counts behind ``current_sample_curves`` current against a fixed enrolment table.
 
-    Distinct samples are counted per series and day in streaming state; each micro-batch
-    upserts the changed days and rebuilds the (small) curve table from the daily counts.
+    Distinct samples are counted per series and day in streaming state.
     """
     types = enrolment.where(F.col("cancer_type").isNotNull()).select("pid", "cancer_type").distinct()
     curated = build_draws(raw).where(F.col("proc_type").isNotNull())
@@ -136,11 +126,4 @@ def start_sample_curves(
     daily = kept.groupBy(
         "cancer_type", "proc_type", F.to_date("collection_date").alias("day")
     ).agg(F.count(F.lit(1)).alias("samples"))
-
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        upsert(batch, root, counts_table, ["cancer_type", "proc_type", "day"])
-        spark = batch.sparkSession
-        write_table(curves_from_daily(read_table(spark, root, counts_table)), root, curve_table)
-
-    writer = daily.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
-    return _trigger(writer, available_now).start()
+    return _start_updating(daily, root, "daily_samples", checkpoint, available_now)

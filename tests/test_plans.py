@@ -66,3 +66,22 @@ def test_partitioning_changes_no_result(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert before == after
+
+
+def test_no_task_takes_all_aliquots_of_one_patient(spark, sf001):
+    """With every join dealt out by its keys, rows of one pid are split by a further key."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for name in ["aliquot_summary", "aliquot_summary_available", "aliquot_detail"]:
+            plan = _plan(getattr(jobs, name)(spark, sf001))
+            large = plan[: plan.index("aliquot_rows.parquet")].splitlines()
+            dealt = [line for line in large if "Exchange hashpartitioning(" in line]
+            assert dealt and all("_share" in line or "specimen_id" in line for line in dealt), (name, dealt)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_grid_collects_no_series(spark, sf001):
+    plan = _plan(jobs.sample_curves_daily(spark, sf001))
+    assert "collect_list" not in plan and "collect_set" not in plan

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cryoledger.operators.components import connected_components
 from cryoledger.plans.curate import build_draws
 from cryoledger.plans.merge import merge_identity
-from cryoledger.sources.sinks import read_table
+from cryoledger.sources.changes import add_changes, latest_rows
 from cryoledger.streaming import draws as streams
 
 D = dt.datetime
@@ -79,11 +79,29 @@ def test_streams_survive_a_restart(spark, scratch):
     assert sorted(map(tuple, ingest.collect())) == sorted(map(tuple, batch.collect()))
     dedup = spark.read.parquet(f"file://{scratch}/dedup/table")
     assert sorted(r.specimen_id for r in dedup.collect()) == ["S0", "S1", "S2"]
-    last = read_table(spark, f"file://{scratch}/last/tables", "last_draw")
+    last = streams.current_rows(spark, f"file://{scratch}/last/tables", "last_draw")
     assert {r.pid: r.last_draw for r in last.collect()} == {1: D(2020, 1, 5)}
-    daily = read_table(spark, f"file://{scratch}/daily/tables", "daily_sample_counts")
+    daily = streams.current_rows(spark, f"file://{scratch}/daily/tables", "daily_sample_counts")
     assert sorted((r.day, r.proc_type, r.n_specimens, r.volume_ml) for r in daily.collect()) == [
         (dt.date(2019, 12, 1), "Serum", 1, 6.0),
         (dt.date(2020, 1, 4), "Plasma", 1, 10.0),
         (dt.date(2020, 1, 5), "PBMC", 1, 42.0),
     ]
+
+
+def test_changes_add_up_to_the_current_table(spark, scratch):
+    rows = lambda *r: spark.createDataFrame(r, "k long, v string")
+    current = lambda: sorted(map(tuple, latest_rows(spark, scratch, "t", ["k"]).collect()))
+    add = lambda number, *r: add_changes(rows(*r), number, scratch, "t", ["k"], gather_every=3)
+    add(0, (1, "a"), (2, "a"))
+    add(1, (2, "b"), (3, None))
+    before = os.listdir(f"{scratch}/t/changes/000000000000")
+    add(1, (2, "b"), (3, None))  # the batch runs again after a failure
+    assert current() == [(1, "a"), (2, "b"), (3, None)]
+    add(2, (1, "c"))  # gathers all rows so far
+    add(3, (3, "d"))
+    add(10, (4, "e"))
+    assert current() == [(1, "c"), (2, "b"), (3, "d"), (4, "e")]
+    assert os.listdir(f"{scratch}/t/changes/000000000000") == before
+    os.makedirs(f"{scratch}/t/changes/000000000011")  # not finished yet
+    assert len(current()) == 4
