@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cryoledger.llm.tables import stored
-from cryoledger.llm.text_arrays import blocks, flat, hashes, lower_ascii, slices, words
+from cryoledger.llm.text_arrays import blocks, flat, hashes, lean, lower_ascii, slices, words
 
 # Words are runs of digits, letters and all characters beyond ASCII.
 SEPARATORS = np.ones(256, bool)
@@ -70,7 +70,7 @@ def build_index(docs: DataFrame) -> DataFrame:
             )
 
     schema = "doc_id long, n_words long, terms array<long>, counts array<int>, positions array<int>"
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, schema)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(lean(run), schema)
 
 
 def item_windows(items: DataFrame, window: int) -> DataFrame:
@@ -90,7 +90,7 @@ def item_windows(items: DataFrame, window: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([ids, pa.array([t for _, t in found], pa.list_(pa.int64()))], ["item_id", "terms"])
 
     items = items.select(F.col("item_id").cast("string").alias("item_id"), "text")
-    return items.mapInArrow(run, "item_id string, terms array<long>")
+    return items.mapInArrow(lean(run), "item_id string, terms array<long>")
 
 
 def _postings(batch: pa.RecordBatch, vocabulary: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -158,7 +158,7 @@ def _search(index: DataFrame, tests: pa.Table, window: int, slop: int) -> DataFr
             n += np.bincount(number[vocabulary[number] == terms], minlength=len(n))
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(n)), pa.array(n[n > 0])], ["term", "n"])
 
-    counted = index.select("terms").mapInArrow(frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    counted = index.select("terms").mapInArrow(lean(frequencies), "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     held = np.zeros(len(vocabulary) + 1, np.int64)
     held[counted.column("term").to_numpy()] = counted.column("n").to_numpy()
     held[-1] = np.iinfo(np.int64).max  # absent words of short windows come last
@@ -195,7 +195,7 @@ def _search(index: DataFrame, tests: pa.Table, window: int, slop: int) -> DataFr
             )
 
     schema = "row_id long, doc_id long, n_words long, starts array<long>, ends array<long>, items array<string>, near_items array<string>"
-    return index.mapInArrow(run, schema)
+    return index.mapInArrow(lean(run), schema)
 
 
 def find_overlap(docs: DataFrame, items: DataFrame, window: int = 10, slop: int = 2, block: int = 500_000) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from cryoledger.llm.tables import stored
-from cryoledger.llm.text_arrays import blocks
+from cryoledger.llm.text_arrays import blocks, lean
 from cryoledger.operators.components import connected_components
 
 # Generator polynomial of the binary Golay code of length 23: x^11+x^9+x^7+x^6+x^5+x+1.
@@ -65,7 +65,7 @@ def fingerprints(docs: DataFrame, words_in_shingle: int) -> DataFrame:
             found = np.array([fingerprint(t.as_py() or b"", words_in_shingle) for t in texts], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "fp"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, fp long")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(lean(run), "doc_id long, fp long")
 
 
 @cache
@@ -179,7 +179,7 @@ def _links(keyed: DataFrame, max_bits: int, block: int | None) -> DataFrame:
             keys, found = keys[goes_on], found[goes_on]
         yield settle(np.ones(len(keys), bool), np.zeros(len(keys), bool))
 
-    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long, key long")
+    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(lean(run), "a long, b long, key long")
 
 
 def links(distinct: DataFrame, max_bits: int = MOST_BITS, block: int = 20_000) -> DataFrame:
@@ -191,7 +191,7 @@ def links(distinct: DataFrame, max_bits: int = MOST_BITS, block: int = 20_000) -
             keys, owners = golay_keys(found.view(np.uint64))
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(found[owners])], ["key", "fp"])
 
-    keyed = distinct.select("fp").mapInArrow(run, "key long, fp long")
+    keyed = distinct.select("fp").mapInArrow(lean(run), "key long, fp long")
     first = stored(_links(keyed, max_bits, block), "near-copy-links")
     crowded = first.where("key is not null").select("key", F.col("a").alias("fp"))
     parts = crowded.groupBy("key").agg(F.ceil(F.count("*") / block).alias("parts"))

@@ -24,7 +24,7 @@ from pyspark.sql.types import ArrayType, IntegerType
 from sentencepiece import SentencePieceProcessor
 
 from cryoledger.llm.tables import schema_with
-from cryoledger.llm.text_arrays import RangeHashes, blocks, flat
+from cryoledger.llm.text_arrays import RangeHashes, blocks, flat, lean, slices
 
 _SPACE = "▁"
 # Log-probability of spelling out a byte, far below that of any other piece.
@@ -229,7 +229,7 @@ def encode(docs: DataFrame, pieces: Pieces, key: str = "doc_id") -> DataFrame:
             )
 
     docs = docs.drop("piece_ids")
-    return docs.mapInArrow(run, schema_with(docs, "piece_ids", ArrayType(IntegerType())))
+    return docs.mapInArrow(lean(run), schema_with(docs, "piece_ids", ArrayType(IntegerType())))
 
 
 def decode(encoded: DataFrame, pieces: Pieces, column: str = "decoded") -> DataFrame:
@@ -237,11 +237,11 @@ def decode(encoded: DataFrame, pieces: Pieces, column: str = "decoded") -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = np.array(pieces.values, object)
-        for batch in batches:
+        for batch in slices(batches, lambda b: np.diff(b.column("piece_ids").offsets.to_numpy()), 1 << 18):
             texts = [b"".join(values[i.values.to_numpy()]) if i.is_valid else b"" for i in batch.column("piece_ids")]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(texts, pa.binary()).cast(pa.string())], [*batch.schema.names, column]
             )
 
     encoded = encoded.drop(column)
-    return encoded.mapInArrow(run, schema_with(encoded, column, "string"))
+    return encoded.mapInArrow(lean(run), schema_with(encoded, column, "string"))

@@ -17,6 +17,22 @@ _VALUES = np.random.default_rng(20_240_229).integers(0, 1 << 64, 256, dtype=np.u
 SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
 
 
+def lean(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``run`` for ``mapInArrow``, giving freed memory back to the system when the task ends.
+
+    Spark keeps Python workers for later tasks, and Arrow's own allocator keeps what they have freed, so
+    idle workers would take memory from the stages that follow.
+    """
+
+    def wrapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pool = pa.system_memory_pool()
+        pa.set_memory_pool(pool)
+        yield from run(batches)
+        pool.release_unused()
+
+    return wrapped
+
+
 def slices(batches: Iterator[pa.RecordBatch], sizes: Callable[[pa.RecordBatch], np.ndarray], limit: int) -> Iterator[pa.RecordBatch]:
     """The batches cut so that the ``sizes`` of a slice's rows add up to ``limit`` at most, or one larger row each."""
     for batch in batches:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cryoledger.llm.tables import schema_with, stored
-from cryoledger.llm.text_arrays import RangeHashes, blocks, flat, lower_ascii, words
+from cryoledger.llm.text_arrays import RangeHashes, blocks, flat, lean, lower_ascii, words
 
 # Words are runs of letters; all characters beyond ASCII count as letters.
 _SEPARATORS = np.ones(256, bool)
@@ -111,7 +111,7 @@ def _find_voters(texts: DataFrame, most: int) -> np.ndarray:
         return np.zeros((0, 2), np.int64)
     odds = F.log((F.col("bad") + 0.5) / (total.bad + 1)) - F.log((F.col("good") + 0.5) / (total.good + 1))
     found = (
-        texts.mapInArrow(run, "term long, share long, bad long, good long")
+        texts.mapInArrow(lean(run), "term long, share long, bad long, good long")
         .groupBy("term", "share")
         .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
         .where((F.col("bad") >= max(3, total.bad // 100)) & (odds > 2))
@@ -175,7 +175,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, most_
                 [pa.array([v.tobytes() for v in votes], pa.binary()), batch.column("toxic")], ["votes", "toxic"]
             )
 
-    rows = texts.mapInArrow(run, "votes binary, toxic int").collect()
+    rows = texts.mapInArrow(lean(run), "votes binary, toxic int").collect()
     if not rows:
         return ToxicityModel(voters, np.zeros(len(voters) + _PATTERNS), -3.0)
     votes = np.unpackbits(np.frombuffer(b"".join(r.votes for r in rows), np.uint8).reshape(len(rows), -1), axis=1)
@@ -194,4 +194,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], [*batch.schema.names, column])
 
     docs = docs.drop(column)
-    return docs.mapInArrow(run, schema_with(docs, column, "double"))
+    return docs.mapInArrow(lean(run), schema_with(docs, column, "double"))
