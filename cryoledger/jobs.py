@@ -8,15 +8,17 @@ The reference time of look-back reports is ``DEFAULT_AS_OF`` unless given.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from hashlib import sha256
+from secrets import token_bytes
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cryoledger.plans import curate, inventory, lookup, merge, quality, reports, reviews
+from cryoledger.plans import curate, inventory, lookup, merge, quality, releases, reports, reviews
 from cryoledger.session import lasting_dir
 from cryoledger.sources.deliveries import read_delivery
-from cryoledger.sources.sinks import write_table
+from cryoledger.sources.sinks import has_table, read_table, write_parts, write_table
 from cryoledger.sources.tables import RAW_TABLES, read_raw
 
 # Reference time of the look-back reports when none is given: after the last export.
@@ -301,11 +303,16 @@ def first_sample_curves(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.first_sample_curves(draws_of(spark, source_dir), enrolment_of(spark, source_dir))
 
 
-def weekly_report(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Rebuild the draws and enrolment tables (not identity), then write and return the weekly report."""
+def weekly_report(spark: SparkSession, source_dir: str, root: str | None = None, panels: Sequence[str] | None = None) -> DataFrame:
+    """Rebuild the draws and enrolment tables (not identity), then write and return the weekly report.
+
+    The report is stored in one part for each panel; with ``panels`` only these are replaced.
+    """
+    root = root or curated_root(spark, source_dir)
     draws = build_draws(spark, source_dir, root)
     enrolment = build_enrolment(spark, source_dir, root)
-    return _replace(spark, source_dir, root, "weekly_report", reports.weekly_report(enrolment, draws))
+    write_parts(reports.weekly_report(enrolment, draws), root, "weekly_report", "panel", panels)
+    return read_table(spark, root, "weekly_report")
 
 
 # ---------------------------------------------------------------------------- reviews
@@ -361,3 +368,47 @@ def aliquot_requests_fulfilment(spark: SparkSession, source_dir: str, root: str
 
 def roster_name_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
     return reviews.roster_name_suggestions(_raw(spark, source_dir, "rosters"), _raw(spark, source_dir, "tracker_rows"))
+
+
+# ---------------------------------------------------------------------------- releases
+
+
+def freezer_repacking(spark: SparkSession, source_dir: str) -> DataFrame:
+    return releases.freezer_repacking(_raw(spark, source_dir, "aliquot_rows"))
+
+
+def serial_sample_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return releases.serial_sample_sets(_raw(spark, source_dir, "aliquot_rows"))
+
+
+def sample_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return releases.sample_catalogue(
+        _raw(spark, source_dir, "aliquot_rows"), _extract(spark, source_dir, "p"), _extract(spark, source_dir, "d")
+    )
+
+
+def research_release(
+    spark: SparkSession,
+    source_dir: str,
+    root: str | None = None,
+    secret: bytes | None = None,
+    diseases: Sequence[str] | None = None,
+) -> DataFrame:
+    """Write the specimen release, one part for each disease, and return it.
+
+    With ``diseases`` only their parts are replaced. Which subject is which patient is stored apart, in
+    ``<root>-keys``. So is the secret behind the ids where none is given: the first release draws one,
+    and later ones use it again.
+    """
+    root = root or curated_root(spark, source_dir)
+    keys = f"{root.rstrip('/')}-keys"
+    if secret is None:
+        if not has_table(spark, keys, "secret"):
+            write_table(spark.createDataFrame([(bytearray(token_bytes(32)),)], "secret binary"), keys, "secret")
+        secret = bytes(read_table(spark, keys, "secret").first()[0])
+    rows = releases.research_release(
+        annotated_specimens(spark, source_dir), _raw(spark, source_dir, "draw_feeds"), _extract(spark, source_dir, "p"), secret
+    )
+    write_parts(rows.select("subject", "pid", "disease").distinct(), keys, "subjects", "disease", diseases)
+    write_parts(rows.drop("pid"), root, "research_release", "disease", diseases)
+    return read_table(spark, root, "research_release")

@@ -5,7 +5,7 @@ import pytest
 from cryoledger import jobs
 from cryoledger.operators import zero_filled_grid
 from cryoledger.sources.csv_feeds import read_csv_feeds
-from cryoledger.sources.sinks import committed_versions, has_table, read_table
+from cryoledger.sources.sinks import committed_versions, has_table, read_table, table_folders
 
 
 def test_a_second_run_replaces_or_merges(spark, sf001, scratch):
@@ -22,6 +22,14 @@ def test_weekly_report_leaves_identity_alone(spark, sf001, scratch):
     assert has_table(spark, scratch, "enrolment") and not has_table(spark, scratch, "identity")
 
 
+def test_one_panel_is_replaced_alone(spark, sf001, scratch):
+    rows = jobs.weekly_report(spark, sf001, scratch).collect()
+    before = set(table_folders(spark, scratch, "weekly_report"))
+    again = jobs.weekly_report(spark, sf001, scratch, panels=["samples_Renal"]).collect()
+    assert sorted(again) == sorted(rows)
+    assert len(before - set(table_folders(spark, scratch, "weekly_report"))) == 1
+
+
 def test_grid_fills_null_and_many_series(spark):
     cells = spark.range(12_000).selectExpr("id % 2 as day", "nullif(id, 0) as series", "1L as n")
     grid = zero_filled_grid(cells, ["day"], ["series"], "n")
