@@ -3,9 +3,13 @@
 Pages of one site share their template. Their element trees are merged by host: elements with the same
 path, tags and classes are one node. A node where every page shows the same content in the same form
 belongs to the template, one that differs from page to page holds content. That is measured as the
-entropy of the node's texts and of its forms over the site's pages, relative to the most it could be.
-Branches of low importance are removed from each page. So are branches whose tag, class, id or role
-names them as something else than content, such as menus and adverts, since these may change, too.
+entropy of the node's texts and of its forms over the site's pages, relative to the most it could be. Texts
+that take turns, such as notices, leave a node far below that. Branches of low importance are removed from each page.
+
+Adverts and reader comments change from page to page, too, so a branch is also removed if its tag, class,
+id or role names it as something else than content. Names are weak evidence: wrappers of whole pages are
+called "has-sidebar" or "site-search". So a branch that holds the article is never removed by its name, and
+where a page marks no article, neither is one that holds most of its text.
 
 What crosses the network is a few short hashes for each page, never its text.
 """
@@ -14,6 +18,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -36,33 +41,66 @@ _EMPTY = frozenset("area base br col embed hr img input link meta param source t
 _INLINE = frozenset(
     "a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
-# Elements that never hold the main text; a header does if it stands inside an article.
-_OTHER = frozenset("head nav footer aside form button select dialog menu object canvas audio video".split())
-# Words in a class, id or role that name something else than the main text.
-_OTHER_NAMES = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer
-    disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice notices outbrain pagination pager
-    popup promo promoted related replies reply search share sharing sidebar skip social sponsor sponsored subscribe taboola
-    toolbar widget complementary contentinfo alert""".split()
+# Elements whose text is never part of the page's running text.
+_UNREAD = frozenset("head button select dialog menu object canvas audio video".split())
+# Elements that mark the main text.
+_MARKS = frozenset(("article", "main"))
+# Elements beside the main text; a header belongs to it if it stands inside an article.
+_BESIDE = frozenset("nav footer aside".split())
+# Words in a class, id or role that name something beside the main text.
+_BESIDE_NAMES = frozenset(
+    """ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments disqus footer gdpr menu nav navbar
+    navigation outbrain pagination pager promoted related replies reply sponsor sponsored taboola contentinfo""".split()
+)
+# Tags and words that name such a thing or a wrapper that also holds one; inside an article those of layout say nothing.
+_LAYOUT_NAMES = frozenset("banner header masthead widget toolbar".split())
+_WRAPPER_NAMES = _LAYOUT_NAMES | frozenset(
+    """consent cookie cookies disclaimer modal newsletter notice notices popup promo search share sharing sidebar skip social
+    subscribe complementary alert""".split()
 )
 _CLOSED_BY = {"li": {"li"}, "p": {"p"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}}
 _ENDS_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 
 
-def page_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
+@dataclass
+class _Branch:
+    """An element that is named as something else than content, and the one around it."""
+
+    around: _Branch | None
+    wrapper: bool  # whether the name may also stand for a wrapper of the page
+    article: bool = False  # whether it holds an article
+    size: int = 0
+
+    def line(self) -> Iterator[_Branch]:
+        """The branch and all those around it."""
+        branch: _Branch | None = self
+        while branch:
+            yield branch
+            branch = branch.around
+
+
+def page_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     """The page's text blocks in order, each with the paths of the elements around it.
 
-    Scripts, comments and elements that are named as something else than content are left out.
+    Scripts, comments and branches that are named as something else than content are left out.
     """
-    stack: list[tuple[str, str, bool]] = []  # tag, path, whether it is content
+    found: list[tuple[tuple[str, ...], str, _Branch | None]] = []
+    stack: list[tuple[str, str, bool, _Branch | None]] = []  # tag, path, whether it is read, named branch
     text: list[str] = []
-    at = 0
+    at, size = 0, 0
+    marked = False  # whether an article stands in nothing but wrappers
 
-    def block() -> Iterator[tuple[tuple[str, ...], str]]:
+    def end_block() -> None:
+        nonlocal size
         joined = " ".join(unescape("".join(text)).split())
         text.clear()
-        if joined:
-            yield tuple(path for tag, path, _ in stack if tag not in _INLINE), joined
+        if not joined:
+            return
+        branch = stack[-1][3] if stack else None
+        found.append((tuple(path for tag, path, _, _ in stack if tag not in _INLINE), joined, branch))
+        size += len(joined)
+        for holder in branch.line() if branch else ():
+            holder.size += len(joined)
 
     for token in _TOKEN.finditer(html):
         if not stack or stack[-1][2]:
@@ -72,7 +110,7 @@ def page_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
             continue
         tag = token[3].lower()
         if tag not in _INLINE:
-            yield from block()
+            end_block()
         if token[2]:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
             if depth is not None:
@@ -88,15 +126,34 @@ def page_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
             if open_tag not in _INLINE and open_tag != "p":
                 break
         names = " ".join("".join(n) for n in _NAMES.findall(token[4])).lower() if token[4] else ""
-        inside = stack[-1] if stack else ("", "", True)
-        in_article = any(t == "article" for t, _, _ in stack)
-        other = tag in _OTHER or tag == "header" and not in_article
-        if names and tag not in ("html", "body", "main", "article") or "comment" in names:
-            other = other or not _OTHER_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
-        stack.append((tag, f"{inside[1]}/{tag}.{names}" if names else f"{inside[1]}/{tag}", inside[2] and not other))
+        _, path, read, branch = stack[-1] if stack else ("", "", True, None)
+        in_article = any(t in _MARKS for t, _, _, _ in stack)
+        said = set(re.split(r"[^a-z]+", names)) if names and tag not in ("html", "body") else set()
+        beside = tag in _BESIDE or not _BESIDE_NAMES.isdisjoint(said)
+        wrapper = tag == "form" or tag == "header" and not in_article
+        wrapper = wrapper or not (_WRAPPER_NAMES - _LAYOUT_NAMES if in_article else _WRAPPER_NAMES).isdisjoint(said)
+        if tag in _MARKS and "comment" not in names:
+            beside = wrapper = False
+            holders = list(branch.line()) if branch else []
+            marked = marked or all(b.wrapper for b in holders)
+            for holder in holders:
+                holder.article = True
+        if beside or wrapper:
+            if tag in _INLINE:
+                read = False
+            else:
+                branch = _Branch(branch, not beside)
+        stack.append((tag, f"{path}/{tag}.{names}" if names else f"{path}/{tag}", read and tag not in _UNREAD, branch))
     if not stack or stack[-1][2]:
         text.append(html[at:])
-    yield from block()
+    end_block()
+
+    def kept(branch: _Branch) -> bool:
+        if marked:
+            return branch.wrapper and branch.article
+        return (branch.wrapper or branch.article) and 2 * branch.size > size
+
+    return [(paths, joined) for paths, joined, branch in found if branch is None or all(map(kept, branch.line()))]
 
 
 def _nodes(pages: DataFrame) -> DataFrame:
@@ -144,11 +201,12 @@ def site(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^\s*(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))
 
 
-def main_text(pages: DataFrame, least: float = 0.1, min_pages: int = 5) -> DataFrame:
+def main_text(pages: DataFrame, least: float = 0.5, min_pages: int = 5) -> DataFrame:
     """``pages`` (with ``url`` and ``html``) with ``text``, the page's main text.
 
     Blocks stand in page order, joined by one blank, with single blanks inside. A page without main
-    text, or with null ``html``, has an empty one.
+    text, or with null ``html``, has an empty one. Repeated rows are all returned, and an empty table gives
+    an empty one. A column ``text`` of ``pages`` is replaced; all others but ``host`` and ``template`` stay.
     """
     pages = pages.drop("text", "host", "template").withColumn("host", site(F.col("url")))
     template = stored(template_nodes(pages, least, min_pages), "site-templates")

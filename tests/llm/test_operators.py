@@ -16,7 +16,7 @@ from cryoledger.llm.exact_copies import exact_copies
 from cryoledger.llm.language_id import fit_languages, identify_language
 from cryoledger.llm.lm_scoring import PhraseModel, score_texts
 from cryoledger.llm.near_copies import fingerprint, golay_keys, near_copy_groups
-from cryoledger.llm.page_text import main_text
+from cryoledger.llm.page_text import main_text, page_blocks
 from cryoledger.llm.pieces import decode, encode, load_pieces
 from cryoledger.llm.privacy import as_text, find_personal_data, generalised
 from cryoledger.llm.repeated_passages import remove_repeated
@@ -167,6 +167,36 @@ def test_main_text(spark):
     assert (found[20], found[21], len(found)) == ("", "plain", 12)
 
 
+ARTICLE = "<h1>Title</h1><p>The article says something at length, {0} times over.</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='has-sidebar'><article>{a}</article><div class='sidebar'>other</div></div>",
+        "<article><div class='elementor-widget'>{a}</div></article><div class='widget'>other</div>",
+        "<article><div class='post-header'><h1>Title</h1></div>{p}</article><header>other</header>",
+        "<form><div class='menu'>other</div><article>{a}</article></form>",
+        "<div class='has-sidebar'><div>{a}</div></div><div class='footer'>other</div>",
+        "<div class='comments-open'><article>{a}</article><nav>other</nav></div>",
+        "<article>{a}</article><div class='comments'><article class='comment'>{long}</article></div>",
+        "<article>{a}<div class='comments'>{long}</div><span class='ad'>other</span></article>",
+        "<main>{a}</main><div class='related'><article>{long}</article></div>",
+    ],
+)
+def test_names_do_not_hide_the_article(page):
+    parts = {"a": ARTICLE, "p": ARTICLE.removeprefix("<h1>Title</h1>"), "long": "<p>other</p>" * 50}
+    assert [text for _, text in page_blocks(page.format(**parts))] == ["Title", "The article says something at length, {0} times over."]
+
+
+def test_notices_that_take_turns_are_left_out(spark):
+    page = "<div class='x'>{1}</div><div class='y'>" + ARTICLE + "</div>"
+    rows = [(i, "http://a.org/", page.format(i, ["Now open", "Closed on Sundays", "Call us"][i % 3])) for i in range(300)]
+    found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3))
+    wanted = F.concat(F.lit("The article says something at length, "), "page_id", F.lit(" times over."))
+    assert found.where(F.regexp_replace("text", "^Title ", "") == wanted).count() == 300
+
+
 def test_learned_operators_on_odd_and_empty_tables(spark, docs, none, texts):
     labels = spark.createDataFrame([(i, i % 2) for i in range(30)] + [(31, None)], "doc_id long, toxic int")
     for table, n in ((docs, len(texts)), (none, 0)):
