@@ -23,6 +23,7 @@ UNKNOWN = "und"
 # Bytes that are read as they are: small letters, and all bytes of characters beyond ASCII.
 _LETTERS = np.zeros(256, bool)
 _LETTERS[[*range(97, 123), *range(128, 256)]] = True
+_SAMPLED = 200  # characters of the stretches that are learned
 _STRETCH = 2048  # texts are parsed in stretches of this many letters, all stretches side by side
 
 
@@ -88,23 +89,26 @@ def _table(text: bytes, symbols: np.ndarray) -> np.ndarray:
 def fit_languages(docs: DataFrame, rows: int = 64, sample: int = 30_000) -> LanguageModel:
     """A model from labelled ``docs`` (``doc_id``, ``text``, ``lang``); rows without either are left out.
 
-    For each language at most ``rows`` documents are read, chosen by the hash of their id, and
-    ``sample`` bytes of letters kept, or fewer where there are over ten languages.
+    For each language at most ``rows`` documents are read, chosen by the hash of their id, and about ``sample``
+    bytes of letters kept, whatever the number of languages. They are stretches from all over the texts,
+    chosen by hash and taken from each text in turn, so what many texts open with doesn't prevail. The model
+    takes some 10 to 40 MB for a language.
     """
     labelled = docs.where("lang is not null and length(text) > 0").select("doc_id", "lang")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = labelled.withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows).select("doc_id").distinct()
-    texts: dict[str, list[bytes]] = {}
-    found = docs.join(F.broadcast(chosen), "doc_id").where("lang is not null and text is not null")
-    for row in found.select("lang", F.substring("text", 1, sample).alias("text")).distinct().orderBy("lang", "text").collect():
-        data = np.frombuffer(row.text.encode(), np.uint8)
-        texts.setdefault(row.lang, []).append(_letters(data, np.array([0, len(data)]))[0].tobytes())
-    sample = min(sample, 10 * sample // max(1, len(texts)))
-    cut = {}
-    for lang, parts in texts.items():
-        share = sample // len(parts) + 1
-        spare = b"".join(p[share:] for p in parts)
-        cut[lang] = (b" ".join(p[:share] for p in parts) + spare)[:sample]
+    found = docs.join(F.broadcast(chosen), "doc_id").where("lang is not null and length(text) > 0")
+    numbers = F.sequence(F.lit(0), F.floor((F.length("text") - 1) / _SAMPLED).cast("int"))
+    mixed = F.array_sort(F.transform(numbers, lambda i: F.struct(F.xxhash64("doc_id", i).alias("key"), i.alias("i"))))
+    stretches = F.transform(F.slice(mixed, 1, sample // _SAMPLED + 1), lambda m: F.substring("text", m["i"] * _SAMPLED + 1, F.lit(_SAMPLED)))
+    parts = found.select("lang", "doc_id", F.posexplode(stretches).alias("turn", "part")).distinct()
+    kept: dict[str, bytearray] = {}
+    for row in parts.orderBy("lang", "turn", F.xxhash64("doc_id"), "part").collect():
+        text = kept.setdefault(row.lang, bytearray())
+        if len(text) < sample:
+            data = np.frombuffer(row.part.encode(), np.uint8)
+            text += _letters(data, np.array([0, len(data)]))[0].tobytes() + b" "
+    cut = {lang: bytes(text[:sample]) for lang, text in kept.items()}
     seen = np.unique(np.frombuffer(b" " + b"".join(cut.values()), np.uint8))
     symbols = np.zeros(256, np.uint8)
     symbols[seen] = np.arange(1, len(seen) + 1)
