@@ -20,6 +20,8 @@ from cryoledger.llm.page_text import main_text, page_blocks
 from cryoledger.llm.pieces import decode, encode, load_pieces
 from cryoledger.llm.privacy import as_text, find_personal_data, generalised
 from cryoledger.llm.repeated_passages import remove_repeated
+from cryoledger.llm.running_text import fit_running, word_codes
+from cryoledger.llm.text_arrays import hashes
 from cryoledger.llm.toxicity import fit_toxicity, score_toxicity
 
 SCHEMA = "doc_id long, text string, extra string"
@@ -234,6 +236,54 @@ def test_scores_gain_from_copied_passages_only(spark):
     assert shuffled.score > 1.05 * shuffled.base_score
 
 
+def test_word_order_counts_without_copied_passages(spark):
+    rng = np.random.default_rng(8)
+    after = rng.permutation(300)
+
+    def text(n: int = 200) -> str:  # a made-up language in which each word often asks for a certain next one
+        words = [0]
+        for _ in range(n):
+            words.append(int(after[words[-1]]) if rng.random() < 0.6 else int(rng.integers(300)))
+        return " ".join(f"w{w}" for w in words)
+
+    train, fresh = [text() for _ in range(300)], text()
+    held_out = [fresh, " ".join(rng.permutation(fresh.split()))]
+    table = spark.createDataFrame(list(enumerate(train + held_out)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in score_texts(table, F.col("doc_id") < len(train)).collect()}
+    ordered, shuffled = rows[len(train)], rows[len(train) + 1]
+    assert ordered.base_score == pytest.approx(shuffled.base_score)
+    assert ordered.score > 0.8 * shuffled.score and ordered.score > 0.8 * ordered.base_score
+
+
+def test_no_word_code_begins_another():
+    counts = np.array([900, 1, 2, 70, 70, 5, 33, 0, 2])
+    found = word_codes(np.arange(9), counts, int(counts.sum()))
+    assert found.marks.tolist() == [0, 2, 3, 4, 5, 6, 8]
+    codes = [f"{c:024b}"[:n] for c, n in zip(found.codes.tolist(), found.sizes.tolist(), strict=True)]
+    assert not any(a != b and b.startswith(a) for a in codes for b in codes) and len(set(codes)) == 8
+
+
+def test_running_text_chances_add_up_to_one(spark):
+    texts = ["a b a b c c a b", "b a c c b a a b", "c a b a b a c a"]
+    marks = {w: int(hashes(np.frombuffer(w.encode(), np.uint8), np.array([0]), np.array([1]))[0]) for w in "abcx"}
+    known = np.sort(np.array([marks[w] for w in "abc"]))
+    codes = word_codes(known, np.array([8, 8, 8]), 31)  # four words of equal weight use up all codes
+    model = fit_running(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), codes, 31)
+    last = [model.word_costs(np.array([marks["a"], marks[w]]), np.zeros(2, int))[1] for w in "abcx"]
+    assert sum(10.0 ** np.array(last)) == pytest.approx(1, abs=1e-5)
+
+
+def test_languages_are_learned_from_whole_texts(spark):
+    rng = np.random.default_rng(4)
+    words = {"aa": ["tok", "mira", "sel", "unda"], "bb": ["grus", "pfelt", "och", "zwin"]}  # made-up languages
+    say = lambda lang, n: " ".join(rng.choice(words[lang], n))
+    header = say("aa", 150)
+    rows = [(i, f"{header} {say('bb', 2000)}" if i % 2 else say("aa", 2000), "bb" if i % 2 else "aa") for i in range(120)]
+    model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    held_out = spark.createDataFrame([(i, say(lang, 20), lang) for i, lang in enumerate(["aa", "bb"] * 20)], "doc_id long, text string, lang string")
+    assert identify_language(held_out, model).where("lang <> lang_pred").count() == 0
+
+
 def test_foreseen_phrases_do_not_overlap():
     model = PhraseModel(np.array([3, 5]), np.array([30, 50]), np.array([0.5, 0.1]))
     lead, phrase, last = np.array([3, 5, 4, 5, 3]), np.array([30, 50, 1, 51, 30]), np.array([2, 9, 12, 18, 20])
