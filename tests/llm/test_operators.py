@@ -21,6 +21,7 @@ from cryoledger.llm.pieces import decode, encode, load_pieces
 from cryoledger.llm.privacy import as_text, find_personal_data, generalised
 from cryoledger.llm.repeated_passages import remove_repeated
 from cryoledger.llm.running_text import fit_running, word_codes
+from cryoledger.llm.slot_counts import PACKED, add_up, packed
 from cryoledger.llm.text_arrays import hashes
 from cryoledger.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -291,3 +292,14 @@ def test_foreseen_phrases_do_not_overlap():
     assert np.flatnonzero(covered).tolist() == [*range(3, 19), *range(21, 37)]
     assert bits.tolist() == [2, 18, 20]
     assert costs == pytest.approx(np.log10([0.5, 0.9, 0.5]))
+
+
+def test_slot_counts_of_all_tasks_are_added(spark):
+    def run(batches):
+        for batch in batches:
+            counts = np.zeros(100_000, np.int64)
+            np.add.at(counts, batch.column(0).to_numpy() % 70_000, 200)  # sums of two do not fit into one byte
+            yield from packed(counts)
+
+    found = add_up(spark.range(0, 140_000, 1, 6).mapInArrow(run, PACKED), 100_000)
+    assert (found[:70_000] == 400).all() and not found[70_000:].any()
