@@ -387,6 +387,18 @@ def sample_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def matched_controls(spark: SparkSession, source_dir: str) -> DataFrame:
+    return releases.matched_controls(
+        _extract(spark, source_dir, "p"), _extract(spark, source_dir, "d"), _raw(spark, source_dir, "metastases_rows"), _raw(spark, source_dir, "aliquot_rows")
+    )
+
+
+def release_pick_list(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the identity and aliquot tables and serve every request from them."""
+    identity, aliquots = build_identity(spark, source_dir, root), build_aliquots(spark, source_dir, root)
+    return releases.release_pick_list(_requests(spark, source_dir), identity, aliquots)
+
+
 def research_release(
     spark: SparkSession,
     source_dir: str,

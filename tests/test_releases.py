@@ -1,5 +1,6 @@
 """Releases to researchers, and quick lookups in the stored tables. All patients are made up."""
 
+import datetime as dt
 import hashlib
 import hmac
 import os
@@ -8,8 +9,10 @@ from collections import defaultdict
 import pytest
 
 from cryoledger import jobs
+from cryoledger.plans.releases import matched_controls, release_pick_list
 from cryoledger.plans.stored_lookup import any_of, count_aliquots, find_aliquots
 from cryoledger.sources.sinks import read_table, table_folders, write_table
+from cryoledger.sources.tables import read_raw
 
 SECRET = b"made up for this test"
 
@@ -71,3 +74,24 @@ def test_lookup_passes_over_most_row_groups(spark, scratch, small_row_groups):
     assert _rows_scanned(by_mrn) < 10_000 and _rows_scanned(by_pid) < 20_000
     with pytest.raises(ValueError):
         find_aliquots(spark, scratch, range(1000))
+
+
+def test_later_requests_change_nothing_for_earlier_ones(spark, sf01, scratch):
+    requests = read_raw(spark, sf01, "lookup_requests")
+    identity, aliquots = jobs.build_identity(spark, sf01, f"{scratch}/out"), jobs.build_aliquots(spark, sf01, f"{scratch}/out")
+    served = [tuple(r) for r in release_pick_list(requests, identity, aliquots).collect()]
+    given = [r[4:] for r in served if r[4] is not None]
+    assert len(given) == len(set(given)) and len(given) < len(served)
+    last = requests.orderBy("requested_at", "request_id").tail(1)[0].request_id
+    without = {tuple(r) for r in release_pick_list(requests.where(f"request_id <> {last}"), identity, aliquots).collect()}
+    assert without == {r for r in served if r[0] != last}
+
+
+def test_controls_with_one_birthday_for_many(spark):
+    people = [(i, "F", dt.datetime(1950, 1, 1)) for i in range(20)] + [(20, "F", dt.datetime(1950, 1, 3)), (21, "F", None), (22, "M", dt.datetime(1950, 1, 1))]
+    patients = spark.createDataFrame(people, "pid long, sex string, birth_date timestamp_ntz")
+    diagnoses = patients.selectExpr("pid", "1L as dx_seq", "'Bladder' as primary_site")
+    metastases = spark.createDataFrame([(20, "Y"), (20, "N"), (0, "N"), (1, None), (2, "Y")], "pid long, confirmed string")
+    held = patients.where("pid <> 3").selectExpr("pid", "cast(null as string) as status")
+    found = matched_controls(patients, diagnoses, metastases, held.union(held), matches=2).collect()
+    assert sorted(map(tuple, found)) == [(2, 1, 4, 0), (2, 2, 5, 0), (20, 1, 4, 2), (20, 2, 5, 2)]
