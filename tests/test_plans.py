@@ -101,3 +101,9 @@ def test_draws_do_not_multiply_with_rosters(spark, sf001):
     """No join brings draws and rosters together before the draws are counted per patient."""
     plan = _plan(jobs.schedule_prep(spark, sf001))
     assert "HashAggregate(keys=[roster_id" not in plan and "HashAggregate(keys=[pid" in plan
+
+
+def test_catalogue_subtotals_remember_no_patients(spark, sf001):
+    plan = _plan(jobs.sample_catalogue(spark, sf001))
+    subtotals = [line for line in plan[: plan.index("Expand")].splitlines() if "Aggregate(keys=[" in line]
+    assert subtotals and not any("pid" in line.split("functions=")[0] for line in subtotals)
