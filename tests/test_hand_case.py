@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from cryoledger.operators import dealt_join
 from cryoledger.plans import curate, lookup, reports
 
 D = dt.datetime
@@ -105,6 +106,17 @@ def test_summary_counts_each_identity_row_of_a_much_used_patient(spark):
     assert sorted((r.request_id, r.pid, r.aliquot_count) for r in rows) == [(1, 9, 1000), (2, 9, 1000)]
 
 
+def test_join_is_dealt_by_the_size_of_its_result(spark):
+    """Made-up rows: 200 of key 0 meet 300 others, so 60,000 rows come from a few kilobytes."""
+    rows = spark.range(210).selectExpr("if(id < 200, 0, id) as pid", "id as specimen")
+    other = spark.range(305).selectExpr("if(id < 300, 0, id - 100) as pid", "id as request")
+    sizes = spark.createDataFrame([(0, 60_000), (200, 1), (204, 1)], "pid long, n long")
+    found = dealt_join(rows, other, "pid", ["specimen"], sizes, task_rows=3000)
+    tasks = found.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 60_005 and max(r["count"] for r in tasks) < 20_000
+    assert found.distinct().count() == 60_005
+
+
 def test_schedule_prep(case):
     rows = {r.line_no: r for r in lookup.schedule_prep(case["roster"], case["enrolment"], case["draws"]).collect()}
     ann, bo, zed = rows[0], rows[1], rows[2]
