@@ -106,6 +106,21 @@ def test_summary_counts_each_identity_row_of_a_much_used_patient(spark):
     assert sorted((r.request_id, r.pid, r.aliquot_count) for r in rows) == [(1, 9, 1000), (2, 9, 1000)]
 
 
+def test_specimens_that_are_gone_give_no_row_to_any_request(spark):
+    """Made-up rows: 40 requests for pid 9, of whose 50 specimens every fifth is gone."""
+    requests = spark.range(40).selectExpr("id as request_id", "'PID' as kind", "'9' as value")
+    identity = spark.createDataFrame([(9, "77", "Di", "Fox")], "pid long, mrn string, first_name string, last_name string")
+    aliquots = spark.range(100).selectExpr(
+        "9L pid", "string(id % 50) specimen_id", "timestamp_ntz'2020-01-04' collection_date", "'Plasma' processing_type",
+        "if(id % 5 = 0, 'Not Available - shipped', null) status",
+    )
+    found = lookup.aliquot_summary(requests, identity, aliquots, available_only=True)
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().toString()
+    assert {(r.request_id, r.n, r.least, r.most) for r in found.groupBy("request_id").agg(
+        F.count("*").alias("n"), F.min("aliquot_count").alias("least"), F.max("aliquot_count").alias("most")
+    ).collect()} == {(i, 40, 2, 2) for i in range(40)}
+
+
 def test_join_is_dealt_by_the_size_of_its_result(spark):
     """Made-up rows: 200 of key 0 meet 300 others, so 60,000 rows come from a few kilobytes."""
     rows = spark.range(210).selectExpr("if(id < 200, 0, id) as pid", "id as specimen")
