@@ -4,6 +4,7 @@ import datetime as dt
 import hashlib
 import hmac
 import os
+import re
 from collections import defaultdict
 
 import pytest
@@ -87,6 +88,19 @@ def test_later_requests_change_nothing_for_earlier_ones(spark, sf01, scratch):
     assert without == {r for r in served if r[0] != last}
 
 
+def test_requests_after_the_last_aliquot_do_not_look_for_one(spark):
+    """Made-up rows: 40 requests for pid 9, which has two aliquots, one copy of them, and one that is gone."""
+    requests = spark.range(40).selectExpr("id as request_id", "'PID' as kind", "'9' as value", "timestamp_ntz'2020-01-01' as requested_at")
+    identity = spark.createDataFrame([], "pid long, mrn string, first_name string, last_name string")
+    slots = [(1, "2020-02-02", None), (2, "2020-01-01", None), (2, "2020-01-01", None), (3, "2019-01-01", "Not Available - shipped")]
+    aliquots = spark.createDataFrame(slots, "position long, day string, status string").selectExpr(
+        "9L as pid", "'Plasma' as processing_type", "cast(day as timestamp_ntz) as collection_date", "concat('S', position) as specimen_id", "'Box' as box", "position", "status"
+    )
+    found = release_pick_list(requests, identity, aliquots)
+    assert {r.request_id: r.specimen_id for r in found.collect()} == {0: "S2", 1: "S1"} | dict.fromkeys(range(2, 40))
+    assert re.search(r"turn#\d+L? < held#\d+L?", found._jdf.queryExecution().optimizedPlan().toString())
+
+
 def test_controls_with_one_birthday_for_many(spark):
     people = [(i, "F", dt.datetime(1950, 1, 1)) for i in range(20)] + [(20, "F", dt.datetime(1950, 1, 3)), (21, "F", None), (22, "M", dt.datetime(1950, 1, 1))]
     patients = spark.createDataFrame(people, "pid long, sex string, birth_date timestamp_ntz")
