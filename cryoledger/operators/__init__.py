@@ -2,7 +2,7 @@
 
 from cryoledger.operators.cast import cast_by_dictionary, resolve_dictionary
 from cryoledger.operators.grid import running_total, zero_filled_grid
-from cryoledger.operators.skew import dealt_join, spread_join
+from cryoledger.operators.skew import dealt_join, ordered_join, spread_join
 from cryoledger.operators.union import union_by_name
 
 __all__ = [
@@ -10,6 +10,7 @@ __all__ = [
     "resolve_dictionary",
     "running_total",
     "dealt_join",
+    "ordered_join",
     "spread_join",
     "union_by_name",
     "zero_filled_grid",

@@ -95,6 +95,25 @@ def test_aliquot_detail_and_summary(case):
     assert [(r.pid, r.aliquot_count) for r in available.collect()] == [(1, 2)]
 
 
+def test_aliquot_list_is_in_order_without_sorting_the_result(spark):
+    """Made-up rows: 50 requests for pids 8 and 9, whose 600 aliquots lie in no order and partly have no date."""
+    requests = spark.range(100).selectExpr("id % 50 as request_id", "'PID' as kind", "string(8 + id div 50) as value")
+    identity = spark.createDataFrame([(9, "77", "Di", "Fox")], "pid long, mrn string, first_name string, last_name string")
+    aliquots = spark.range(600).selectExpr(
+        "8 + id % 2 pid", "string(id) specimen_id", "'Control' disease_db",
+        "if(id % 7 = 0, null, timestamp_ntz'2020-01-04' + make_dt_interval(0, id * 577 % 1000)) collection_date",
+        *[f"string(null) {c}" for c in ("processing_type", "volume_ml", "draw_time", "freeze_time", "position", "box", "processor", "comment", "status")],
+    )
+    found = lookup.aliquot_detail(requests, identity, aliquots)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("Join")] and "Sort [" not in plan[: plan.index("Join")]
+    rows = found.collect()
+    assert len(rows) == 30_000 and len(set(rows)) == 30_000
+    for request in range(50):
+        keys = [(r.pid, r.collection_date or D(9999, 1, 1)) for r in rows if r.request_id == request]
+        assert len(keys) == 600 and keys == sorted(keys)
+
+
 def test_summary_counts_each_identity_row_of_a_much_used_patient(spark):
     """Made-up rows: pid 9 has 500 aliquots of one specimen, two equal identity rows and two requests."""
     requests = spark.createDataFrame([(1, "PID", "9"), (2, "MRN", "77"), (3, "PID", "8")], "request_id long, kind string, value string")
