@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_benchmark_passages
-from cryoledger.llm import queries
+from cryoledger.llm import queries, running_text
 from cryoledger.llm.benchmark_overlap import find_overlap, words_hit
 from cryoledger.llm.exact_copies import exact_copies
 from cryoledger.llm.language_id import fit_languages, identify_language
 from cryoledger.llm.lm_scoring import PhraseModel, score_texts
+from cryoledger.llm.mixing import bit_chances, fit_weights
 from cryoledger.llm.near_copies import fingerprint, golay_keys, near_copy_groups
 from cryoledger.llm.page_text import main_text, page_blocks
 from cryoledger.llm.pieces import decode, encode, load_pieces
@@ -274,6 +275,27 @@ def test_running_text_chances_add_up_to_one(spark):
     assert sum(10.0 ** np.array(last)) == pytest.approx(1, abs=1e-5)
 
 
+def test_mixing_weights_come_from_counts_of_all_bits():
+    """Made-up counts: the second of two predictors is right about the odds, the first says nothing."""
+    found = np.array([[-2.0, 2, -2, 2], [-3, -3, 3, 3]])
+    ones = 1e6 / (1 + np.exp(-found[1]))
+    weights, refined = fit_weights(found, np.zeros(4, int), 1e6 - ones, ones, 2)
+    assert weights[0] == pytest.approx([0, 1, 0], abs=0.01) and weights[1] == pytest.approx([0.3] * 3)
+    assert bit_chances(found, np.zeros(4, int), weights, refined) == pytest.approx(ones / 1e6, abs=0.001)
+
+
+def test_every_running_word_teaches_the_weights(spark, monkeypatch):
+    """Made-up texts of 400,000 words: each bit of each word reaches the weights."""
+    taught = []
+    monkeypatch.setattr(running_text, "fit_weights", lambda *a: taught.append(a[2].sum() + a[3].sum()) or fit_weights(*a))
+    marks = np.sort([int(hashes(np.frombuffer(w, np.uint8), np.array([0]), np.array([1]))[0]) for w in (b"a", b"b", b"c")])
+    codes = word_codes(marks, np.full(3, 133_000), 400_000)
+    texts = spark.range(1000).selectExpr("id as doc_id", "repeat('a b c a ', 100) as text")
+    fit_running(texts, codes, 400_000)
+    at = codes.places(np.array([int(hashes(np.frombuffer(w, np.uint8), np.array([0]), np.array([1]))[0]) for w in (b"a", b"b", b"c", b"a")]))
+    assert taught == [100_000 * codes.sizes[at].sum(dtype=int)]
+
+
 def test_languages_are_learned_from_whole_texts(spark):
     rng = np.random.default_rng(4)
     words = {"aa": ["tok", "mira", "sel", "unda"], "bb": ["grus", "pfelt", "och", "zwin"]}  # made-up languages
