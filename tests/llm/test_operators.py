@@ -275,6 +275,15 @@ def test_running_text_chances_add_up_to_one(spark):
     assert sum(10.0 ** np.array(last)) == pytest.approx(1, abs=1e-5)
 
 
+def test_repeated_words_are_looked_up_once(monkeypatch):
+    """Made-up hashes: of 3,000 words only three differ, and one of them has no code."""
+    codes = word_codes(np.array([10, 20, 30]), np.array([8, 8, 8]), 24)
+    sought, search = [], np.searchsorted
+    monkeypatch.setattr(running_text.np, "searchsorted", lambda a, v, *more: sought.append(np.size(v)) or search(a, v, *more))
+    places = codes.places(np.tile([30, 25, 10], 1000))
+    assert places.tolist() == [2, 3, 0] * 1000 and sought == [3]
+
+
 def test_mixing_weights_come_from_counts_of_all_bits():
     """Made-up counts: the second of two predictors is right about the odds, the first says nothing."""
     found = np.array([[-2.0, 2, -2, 2], [-3, -3, 3, 3]])
